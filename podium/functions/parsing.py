@@ -20,8 +20,9 @@ def _c(col: Column | str) -> Column:
 
 
 def strip_spaces(col: Column | str) -> Column:
-    """Remove leading and trailing plain spaces (U+0020 only)."""
-    return F.trim(_c(col))
+    """Remove leading and trailing spaces: U+0020 and the other Unicode
+    space separators, such as the no-break space."""
+    return F.regexp_replace(_c(col), r"^\p{Z}+|\p{Z}+$", "")
 
 
 def athlete_id(col: Column | str) -> Column:
