@@ -170,3 +170,25 @@ def age_at_games_by_sport(spark: SparkSession, root: str) -> DataFrame:
         F.min("age").cast("int").alias("min_age"),
         F.max("age").cast("int").alias("max_age"),
     )
+
+
+def teammate_components(spark: SparkSession, root: str) -> DataFrame:
+    """Athletes clustered by competing together in team events, transitively.
+
+    Two athletes are linked by team rows with equal result id and equal
+    country code; every athlete with a team row appears, linked or not.
+    """
+    from podium.operators.graph import component_sizes, connected_components
+
+    rows = bronze_results(spark, root).where(F.lower(P.strip_spaces("is_team_sport")) == "true")
+    rows = rows.select(
+        P.athlete_id("athlete_id").alias("node"),
+        P.strip_spaces("result_id").alias("rid"),
+        P.country_code("country_noc").alias("noc"),
+    ).where(F.col("node").isNotNull())
+    nodes = rows.select("node").distinct()
+    membership = rows.where(F.col("rid").isNotNull() & (F.col("rid") != "") & F.col("noc").isNotNull()).select(
+        "node", F.struct("rid", "noc").alias("group")
+    )
+    comps = component_sizes(connected_components(nodes, membership))
+    return comps.select(F.col("node").alias("athlete_id"), "component", "size")
