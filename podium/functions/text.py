@@ -12,6 +12,7 @@ from pyspark.sql.types import CharType, StringType, VarcharType
 # full stop, apostrophe, double quote and the plain space U+0020.
 KEPT_CHARACTERS = "a-zA-Z0-9,.'\" "
 KEPT_RUN = f"[{KEPT_CHARACTERS}]+"
+ALL_KEPT = f"^[{KEPT_CHARACTERS}]*\\z"
 
 # The text a NULL becomes under the silver cleaning.
 NULL_TOKEN = "None"
@@ -20,13 +21,15 @@ NULL_TOKEN = "None"
 def clean_text(col: Column | str, null_token: str | None = NULL_TOKEN) -> Column:
     """Delete every character outside ``KEPT_CHARACTERS``.
 
-    Runs of kept characters are extracted and joined, which is several
+    Values made only of kept characters pass after one match; others have
+    their runs of kept characters extracted and joined, which is several
     times faster than replacing the complement class character by
     character. A NULL becomes ``null_token``; ``null_token=None`` keeps NULL.
     Nothing is trimmed, case-folded or transliterated.
     """
     c = F.col(col) if isinstance(col, str) else col
-    cleaned = F.array_join(F.regexp_extract_all(c, F.lit(KEPT_RUN), 0), "")
+    extracted = F.array_join(F.regexp_extract_all(c, F.lit(KEPT_RUN), 0), "")
+    cleaned = F.when(c.rlike(ALL_KEPT), c).otherwise(extracted)
     if null_token is None:
         return cleaned
     return F.coalesce(cleaned, F.lit(null_token))

@@ -20,6 +20,8 @@ CASES = [
     ("=3", "3"),
     ("5 r1/3", "5 r13"),
     ("Silver ", "Silver "),
+    ("abc\n", "abc"),
+    ("\nabc", "abc"),
     ("a b​c", "abc"),
     ("it's \"ok\", 1.5", "it's \"ok\", 1.5"),
 ]
