@@ -37,7 +37,7 @@ def fill_missing(athletes: DataFrame, target: str, other: str) -> DataFrame:
     joined = (
         athletes.join(line, "sex", "left").join(resid, ["sport", "sex"], "left")
         .join(m3, ["sport", "sex", "country_noc"], "left").join(m2, ["sport", "sex"], "left").join(m1, "sex", "left")
-        .withColumn("_k", F.lit(1)).join(m0, "_k", "left")
+        .withColumn("_k", F.lit(1)).join(F.broadcast(m0), "_k", "left")
     )
     by_line = F.when(x.isNotNull() & F.col("_b").isNotNull(), F.col("_a") + F.col("_b") * x + F.coalesce(F.col("_r"), F.lit(0.0)))
     guess = F.coalesce(by_line, F.col("_m3"), F.col("_m2"), F.col("_m1"), F.col("_m0"))

@@ -272,7 +272,7 @@ def silver_row_accounting(spark: SparkSession, root: str) -> DataFrame:
             df.dropDuplicates().select(F.count(F.lit(1)).alias("n")).select(F.lit(1).alias("_k"), F.col("n").alias("raw_distinct_rows")),
             silver(df).select(F.count(F.lit(1)).alias("n")).select(F.lit(1).alias("_k"), F.col("n").alias("silver_rows")),
         ]
-        one = reduce(lambda a, b: a.join(b, "_k"), counts)
+        one = reduce(lambda a, b: a.join(F.broadcast(b), "_k"), counts)
         parts.append(one.select(F.lit(name).alias("table_name"), "bronze_rows", "raw_distinct_rows", "silver_rows",
                                 (F.col("raw_distinct_rows") - F.col("silver_rows")).alias("merged_by_cleaning")))
     return parts[0].unionByName(parts[1])

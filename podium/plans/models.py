@@ -87,7 +87,11 @@ def medal_chance_model(spark: SparkSession, root: str, holdout_share: int = 5) -
     from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    entries = medal_entries(spark, root)
+    from pyspark import StorageLevel
+
+    # Every fit pass (indexers, imputer, each optimiser step) reads the
+    # entries; they are computed once and kept, spilling to disk if large.
+    entries = medal_entries(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
     held = (F.abs(F.xxhash64("aid")) % holdout_share) == 0
     train, test = entries.where(~held), entries.where(held)
     cats = ["sex", "sport", "noc"]
@@ -105,4 +109,9 @@ def medal_chance_model(spark: SparkSession, root: str, holdout_share: int = 5) -
     bins = scored.groupBy(F.least(F.floor(F.col("p") * 10), F.lit(9)).cast("int").alias("bin")).agg(
         F.count(F.lit(1)).alias("entries"), F.avg("p").alias("mean_predicted"), F.avg("label").alias("observed_rate")
     )
-    return bins.withColumn("heldout_auc", F.lit(auc))
+    from podium.session import shared_dir
+
+    shared_dir(spark)
+    out = bins.withColumn("heldout_auc", F.lit(auc)).checkpoint()
+    entries.unpersist()
+    return out

@@ -33,12 +33,15 @@ def reduced_bio(bio: DataFrame) -> DataFrame:
     )
 
 
-def enriched_averages(messages: DataFrame, bio: DataFrame) -> DataFrame:
-    """Streaming aggregate of the averages over message x bio pairs, no watermark."""
+def enriched_averages(messages: DataFrame, dims: DataFrame) -> DataFrame:
+    """Streaming aggregate of the averages over message x bio pairs, no watermark.
+
+    ``dims`` is :func:`reduced_bio` of the silver bio, materialised once.
+    """
     from podium.streaming.messages import parsed_stream
 
     parsed = parsed_stream(messages).where(F.col("athlete_id").isNotNull())
-    joined = parsed.join(reduced_bio(bio), F.col("athlete_id").cast("string") == F.col("_bio_id"))
+    joined = parsed.join(dims, F.col("athlete_id").cast("string") == F.col("_bio_id"))
     sums = joined.groupBy(*KEYS).agg(
         F.sum("_h_sum").alias("_h_sum"), F.sum("_h_read").alias("_h_read"),
         F.sum("_w_sum").alias("_w_sum"), F.sum("_w_read").alias("_w_read"),
@@ -60,7 +63,12 @@ def _committed(spark: SparkSession, path: str) -> bool:
 
 def publish_snapshots(messages: DataFrame, bio: DataFrame, table_path: str, topic: Sink, checkpoint: str) -> None:
     """Run the enriched averages, sending and appending the full result after each trigger."""
+    from podium.session import shared_dir
+
     spark = messages.sparkSession
+    shared_dir(spark)
+    # The static side is computed once, not again on every trigger.
+    dims = reduced_bio(bio).checkpoint()
 
     def write(snapshot: DataFrame, batch_id: int) -> None:
         target = f"{table_path}/batch={batch_id}"
@@ -73,7 +81,7 @@ def publish_snapshots(messages: DataFrame, bio: DataFrame, table_path: str, topi
         finally:
             stamped.unpersist()
 
-    run_foreach(enriched_averages(messages, bio), write, checkpoint, mode="complete")
+    run_foreach(enriched_averages(messages, dims), write, checkpoint, mode="complete")
 
 
 def _run(spark: SparkSession, root: str, name: str) -> tuple[str, str]:

@@ -71,8 +71,12 @@ def distinct_results(messages: DataFrame, path: str, checkpoint: str) -> None:
 
 def enrich_messages(messages: DataFrame, bio: DataFrame, path: str, checkpoint: str) -> None:
     """Each parsed message joined with its athlete's silver bio rows (stream-static join)."""
+    from podium.session import shared_dir
+
+    shared_dir(messages.sparkSession)
     parsed = parsed_stream(messages).where(F.col("athlete_id").isNotNull())
-    dims = bio.select(F.col("athlete_id").alias("_bio_id"), "sex", "country_noc", "height", "weight")
+    # The static side is computed once, not again on every trigger.
+    dims = bio.select(F.col("athlete_id").alias("_bio_id"), "sex", "country_noc", "height", "weight").checkpoint()
     joined = parsed.join(dims, F.col("athlete_id").cast("string") == F.col("_bio_id"))
     out = joined.select("topic", "partition", "offset", "athlete_id", "sport", "medal", "timestamp", "sex", "country_noc", "height", "weight")
     append_files(out, path, checkpoint)

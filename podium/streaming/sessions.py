@@ -16,7 +16,7 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -25,7 +25,7 @@ from podium.streaming.runner import table_messages
 
 GAP_MICROS = 30 * 60 * 1_000_000
 
-OUTPUT_SCHEMA = "athlete_id int, session_start timestamp, session_end timestamp, messages long, sports long, version long"
+UPDATE_SCHEMA = "athlete_id int, start_us long, end_us long, messages long, sports long, version long"
 STATE_SCHEMA = "sessions string, seen string, version long"
 
 
@@ -68,11 +68,11 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
     if not changed:
         return
     version += 1
-    state.update((json.dumps(sessions), json.dumps(sorted(seen)), version))
+    state.update((json.dumps(sessions), json.dumps(list(seen)), version))
     yield pd.DataFrame({
         "athlete_id": [key[0]] * len(sessions),
-        "session_start": pd.to_datetime([s[0] for s in sessions], unit="us", utc=True),
-        "session_end": pd.to_datetime([s[1] + GAP_MICROS for s in sessions], unit="us", utc=True),
+        "start_us": [s[0] for s in sessions],
+        "end_us": [s[1] + GAP_MICROS for s in sessions],
         "messages": [s[2] for s in sessions],
         "sports": [len(s[3]) for s in sessions],
         "version": [version] * len(sessions),
@@ -93,8 +93,14 @@ def session_updates(messages: DataFrame) -> DataFrame:
         F.unix_micros("et").alias("et_us"),
         "sport",
     )
-    return rows.groupBy("athlete_id").applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    updates = rows.groupBy("athlete_id").applyInPandasWithState(
+        _update, UPDATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    return updates.select(
+        "athlete_id",
+        F.timestamp_micros("start_us").alias("session_start"),
+        F.timestamp_micros("end_us").alias("session_end"),
+        "messages", "sports", "version",
     )
 
 
