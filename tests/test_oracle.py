@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import diff, duckdb_rows
-from podium.plans import lake, messages, results
+from podium.plans import database, lake, landing, messages, results
 from podium.streaming import enriched, messages as streams, sessions
 
 PLANS_SQL = Path(lake.__file__).parent / "sql"
@@ -43,6 +43,14 @@ CASES = [
     (results.non_finish_rates_by_sport, PLANS_SQL / "non_finish_rates_by_sport.sql"),
     (results.events_with_medal_anomalies, PLANS_SQL / "events_with_medal_anomalies.sql"),
     (messages.parse_result_messages_table, PLANS_SQL / "parse_result_messages.sql"),
+    (messages.consume_bio_messages, PLANS_SQL / "consume_bio_messages.sql"),
+    (database.jdbc_partition_counts, PLANS_SQL / "jdbc_partition_counts.sql"),
+    (database.validate_bio_db_measures, PLANS_SQL / "validate_bio_db_measures.sql"),
+    (database.gold_avg_stats_db_bio, PLANS_SQL / "gold_avg_stats_db_bio.sql"),
+    (results.age_at_games_by_sport, PLANS_SQL / "age_at_games_by_sport.sql"),
+    (landing.landing_malformed_lines, PLANS_SQL / "landing_malformed_lines.sql"),
+    (landing.landing_file_inventory, PLANS_SQL / "landing_file_inventory.sql"),
+    (landing.landing_schema_check, PLANS_SQL / "landing_schema_check.sql"),
     (streams.stream_invalid_messages, STREAM_SQL / "stream_invalid_messages.sql"),
     (streams.stream_distinct_results, STREAM_SQL / "stream_distinct_results.sql"),
     (streams.stream_windowed_medal_counts, STREAM_SQL / "stream_windowed_medal_counts.sql"),
