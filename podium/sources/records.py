@@ -112,28 +112,63 @@ def _udfs():
     )
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """(file_name, record_no, first_line_no, record) with line ends kept as newline characters."""
-    step = lines.select("file_name", "line_no", "line", _udfs()[0](F.col("line")).alias("q"))
+CHUNK_LINES = 100_000
+
+
+def records_of_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """(file_name, first_line_no, record) with line ends kept as newline characters.
+
+    Each line's quote step is one of: keep, flip, or fix the state. Its
+    start state is found by a two-level prefix: windows inside chunks of
+    ``chunk_lines`` lines, and a window per file over the chunk summaries,
+    so no task holds more than a chunk however large a file is.
+    """
     out_, in_ = F.col("q.if_out"), F.col("q.if_in")
-    const = out_ == in_              # the line fixes the state whatever came before
-    swap = out_ & ~in_               # the line flips the state
-    by_file = Window.partitionBy("file_name").orderBy("line_no")
-    upto = by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = by_file.rowsBetween(Window.unboundedPreceding, -1)
-    step = step.withColumn("_swaps", F.sum(swap.cast("int")).over(upto))
-    last_const = F.max(F.when(const, F.struct(F.col("line_no"), out_.alias("v"), F.col("_swaps").alias("s")))).over(before)
-    swaps_before = F.col("_swaps") - swap.cast("int")
-    base_state = F.coalesce(last_const["v"], F.lit(False))
-    base_swaps = F.coalesce(last_const["s"], F.lit(0))
-    in_quote_at_start = base_state != (((swaps_before - base_swaps) % 2) == 1)
-    starts = step.withColumn("_start", ~in_quote_at_start)
-    numbered = starts.withColumn("record_no", F.sum(F.col("_start").cast("int")).over(upto))
-    grouped = numbered.groupBy("file_name", "record_no").agg(
-        F.min("line_no").alias("first_line_no"),
+    step = lines.select("file_name", "line_no", "line", _udfs()[0](F.col("line")).alias("q")).select(
+        "file_name", "line_no", "line",
+        F.floor(F.col("line_no") / chunk_lines).alias("chunk"),
+        (out_ == in_).alias("fixes"),      # the line fixes the state whatever came before
+        out_.alias("fixed"),               # ... to this state
+        (out_ & ~in_).cast("int").alias("flip"),
+    )
+    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    fixed_here = F.when(F.col("fixes"), F.struct(F.col("line_no"), F.col("fixed").alias("v"), F.col("_flips").alias("s")))
+    step = step.withColumn("_flips", F.sum("flip").over(upto))
+    step = step.withColumn("_last_fix", F.max(fixed_here).over(before)).withColumn("_flips_before", F.col("_flips") - F.col("flip"))
+
+    # Chunk summaries: the state a chunk leaves, given that it starts outside quotes or not.
+    summary = step.groupBy("file_name", "chunk").agg(
+        F.max(fixed_here).alias("_fix"), F.sum("flip").alias("_total")
+    ).select(
+        "file_name", "chunk", "_total",
+        F.col("_fix").isNotNull().alias("_has_fix"),
+        (F.col("_fix.v") != (((F.col("_total") - F.col("_fix.s")) % 2) == 1)).alias("_fix_out"),
+    )
+    by_file = Window.partitionBy("file_name").orderBy("chunk")
+    f_upto = by_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    f_before = by_file.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.withColumn("_cum", F.sum("_total").over(f_upto))
+    last = F.max(F.when(F.col("_has_fix"), F.struct(F.col("chunk"), F.col("_fix_out").alias("v"), F.col("_cum").alias("c")))).over(f_before)
+    cum_before = F.col("_cum") - F.col("_total")
+    start_state = F.coalesce(last["v"], F.lit(False)) != (((cum_before - F.coalesce(last["c"], F.lit(0))) % 2) == 1)
+    chunks = summary.select("file_name", "chunk", start_state.alias("_chunk_start"))
+
+    placed = step.join(chunks, ["file_name", "chunk"])
+    from_fix = F.col("_last_fix.v") != (((F.col("_flips_before") - F.col("_last_fix.s")) % 2) == 1)
+    from_chunk = F.col("_chunk_start") != ((F.col("_flips_before") % 2) == 1)
+    in_quote = F.when(F.col("_last_fix").isNotNull(), from_fix).otherwise(from_chunk)
+    placed = placed.withColumn("_start", F.when(~in_quote, F.col("line_no")))
+
+    # Each line's record is named by its first line: the latest start at or before it.
+    placed = placed.withColumn("_rec", F.max("_start").over(upto))
+    firsts = placed.groupBy("file_name", "chunk").agg(F.max("_start").alias("_last_start"))
+    carried = firsts.withColumn("_carry", F.max("_last_start").over(f_before)).select("file_name", "chunk", "_carry")
+    named = placed.join(carried, ["file_name", "chunk"]).withColumn("first_line_no", F.coalesce("_rec", "_carry"))
+    return named.groupBy("file_name", "first_line_no").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n").alias("record"),
     )
-    return grouped
 
 
 def parse_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

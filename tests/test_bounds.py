@@ -154,3 +154,19 @@ def test_lake_run_matches_its_steps_and_repeats(spark):
     counts = {(r.zone, r.table_name): r.rows for r in landing.lake_zone_counts(spark, str(ROOT)).collect()}
     assert counts[("gold", "avg_stats")] == first.count()
     assert counts[("bronze", "athlete_bio")] == landing.landing_to_bronze_bio(spark, str(ROOT)).count()
+
+
+def test_multiline_bronze_matches_a_sequential_reading_of_each_file(spark):
+    from tests.test_landing import _brute_records
+
+    rows = _duck("SELECT file_name, line_no, line FROM read_parquet('" + str(ROOT / "landing_lines.parquet") + "') WHERE table_name = 'athlete_bio' ORDER BY file_name, line_no")
+    files = {}
+    for f, _, line in rows:
+        files.setdefault(f, []).append(line)
+    want = Counter()
+    for lines in files.values():
+        width = len(lines[0].split(","))
+        for cells in _brute_records("\n".join(lines[1:]) + "\n"):
+            want[tuple((cells + [None] * width)[:width])] += 1
+    got = Counter(tuple(r) for r in landing.landing_to_bronze_bio_multiline(spark, str(ROOT)).collect())
+    assert got == want

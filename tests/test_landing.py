@@ -100,6 +100,17 @@ def test_whole_records_match_a_sequential_reading(spark):
     assert got[2][1] == "open, still\nopen\nclosed"
 
 
+def test_whole_records_do_not_depend_on_chunking(spark):
+    from podium.sources.records import records_of_lines
+
+    lines = ['1,"a\nb\nc",x', '2,"p\np",y', "3,z,w", '4,"q', 'q"",still\nopen', 'end",v'] * 3
+    physical = [p for line in lines for p in line.split("\n")]
+    df = _lines(spark, physical)
+    want = sorted(tuple(r) for r in records_of_lines(df, chunk_lines=10_000).collect())
+    for size in (1, 2, 3, 5):
+        assert sorted(tuple(r) for r in records_of_lines(df, chunk_lines=size).collect()) == want
+
+
 def test_upsert_by_id(spark):
     cols = "athlete_id string, name string, file_name string, line_no long"
     target = spark.createDataFrame([("1", "old"), ("2", "keep"), ("None", "t")], "athlete_id string, name string")
