@@ -135,12 +135,19 @@ def silver_to_gold_avg_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_avg_stats_by_sport_folders(spark: SparkSession, root: str) -> DataFrame:
-    """Gold averages written with one sub-folder per sport."""
+    """Gold averages written with one sub-folder per sport.
+
+    The folders are keyed by a copy of the sport column, while ``sport``
+    itself stays in the files: partition values read back through folder
+    names lose the empty text (it becomes NULL) and may be re-typed, the
+    stored column does not. Readers of one sport filter on
+    ``sport_folder`` and scan only its folder.
+    """
     results, bio = silver_tables(spark, root)
     path = _gold_zone(spark, "gold-by-sport").gold(GOLD_TABLE)
-    gold = average_by(results, bio)
+    gold = average_by(results, bio).withColumn("sport_folder", F.col("sport"))
     # One shuffle on sport so each sport folder gets one file per writer task.
-    write_zone(gold.repartition("sport"), path, partition_by=("sport",))
+    write_zone(gold.repartition("sport_folder"), path, partition_by=("sport_folder",))
     return spark.read.parquet(path).select("sport", "medal", "sex", "country_noc", "avg_height", "avg_weight", "timestamp")
 
 

@@ -22,6 +22,10 @@ CASES = [
     (lake.silver_bio_db, PLANS_SQL / "silver_bio_db.sql"),
     (lake.silver_documents_text, PLANS_SQL / "silver_documents_text.sql"),
     (lake.silver_to_gold_avg_stats, PLANS_SQL / "gold_avg_stats.sql"),
+    (lake.gold_avg_stats_by_sport_folders, PLANS_SQL / "gold_avg_stats.sql"),
+    (lake.bronze_to_silver_bio_keep_measures, PLANS_SQL / "bronze_to_silver_bio_keep_measures.sql"),
+    (lake.silver_row_accounting, PLANS_SQL / "silver_row_accounting.sql"),
+    (lake.measure_parse_report, PLANS_SQL / "measure_parse_report.sql"),
     (lake.gold_avg_stats_event_country, PLANS_SQL / "gold_avg_stats_event_country.sql"),
     (lake.gold_avg_stats_null_keys_apart, PLANS_SQL / "gold_avg_stats_null_keys_apart.sql"),
     (lake.gold_avg_stats_raw_measures, PLANS_SQL / "gold_avg_stats_raw_measures.sql"),
