@@ -306,3 +306,10 @@ def measure_parse_report(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(present & raw.isNull() & cleaned.isNotNull()).alias("gained_by_clean"),
         F.count_if(present & raw.isNotNull() & cleaned.isNull()).alias("lost_by_clean"),
     )
+
+
+def gold_avg_stats_by_edition(spark: SparkSession, root: str) -> DataFrame:
+    """Gold averages split further by games edition, for trends over time."""
+    results, bio = silver_tables(spark, root)
+    out = average_by(results, bio, result_keys={"edition": "edition", "sport": "sport", "medal": "medal"})
+    return out.select("edition", "sport", "medal", "sex", "country_noc", "avg_height", "avg_weight", "timestamp")

@@ -183,7 +183,7 @@ def teammate_components(spark: SparkSession, root: str) -> DataFrame:
     rows = bronze_results(spark, root).where(F.lower(P.strip_spaces("is_team_sport")) == "true")
     rows = rows.select(
         P.athlete_id("athlete_id").alias("node"),
-        P.strip_spaces("result_id").alias("rid"),
+        F.upper(P.strip_spaces("result_id")).alias("rid"),
         P.country_code("country_noc").alias("noc"),
     ).where(F.col("node").isNotNull())
     nodes = rows.select("node").distinct()
@@ -192,3 +192,24 @@ def teammate_components(spark: SparkSession, root: str) -> DataFrame:
     )
     comps = component_sizes(connected_components(nodes, membership))
     return comps.select(F.col("node").alias("athlete_id"), "component", "size")
+
+
+def medals_by_edition_country(spark: SparkSession, root: str) -> DataFrame:
+    """Medal table per games edition: each competing country code's medals and its rank there.
+
+    Distinct result rows count once; the rank window runs per edition over
+    its country codes only.
+    """
+    rows = bronze_results(spark, root).dropDuplicates()
+    rows = rows.select(P.strip_spaces("edition").alias("edition"), P.country_code("country_noc").alias("country_noc"), P.medal("medal").alias("m"))
+    table = (
+        rows.where(F.col("edition").isNotNull() & (F.col("edition") != "") & F.col("country_noc").isNotNull() & F.col("m").isNotNull())
+        .groupBy("edition", "country_noc")
+        .agg(*_medal_counts(F.col("m")))
+    )
+    order = Window.partitionBy("edition").orderBy(F.desc("gold"), F.desc("silver"), F.desc("bronze"))
+    return table.select(
+        "edition", "country_noc", "gold", "silver", "bronze",
+        (F.col("gold") + F.col("silver") + F.col("bronze")).alias("total"),
+        F.rank().over(order).cast("int").alias("rank"),
+    )

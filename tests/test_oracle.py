@@ -46,6 +46,8 @@ CASES = [
     (results.athlete_career_span, PLANS_SQL / "athlete_career_span.sql"),
     (results.non_finish_rates_by_sport, PLANS_SQL / "non_finish_rates_by_sport.sql"),
     (results.events_with_medal_anomalies, PLANS_SQL / "events_with_medal_anomalies.sql"),
+    (results.medals_by_edition_country, PLANS_SQL / "medals_by_edition_country.sql"),
+    (lake.gold_avg_stats_by_edition, PLANS_SQL / "gold_avg_stats_by_edition.sql"),
     (messages.parse_result_messages_table, PLANS_SQL / "parse_result_messages.sql"),
     (messages.consume_bio_messages, PLANS_SQL / "consume_bio_messages.sql"),
     (database.jdbc_partition_counts, PLANS_SQL / "jdbc_partition_counts.sql"),
