@@ -17,7 +17,7 @@ import sys
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -176,7 +176,3 @@ def parse_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     recs = records_of_lines(lines).where(F.col("first_line_no") > 1)
     cells = recs.select(_udfs()[1](F.col("record")).alias("c"))
     return cells.select(*[F.get(F.col("c"), i).alias(name) for i, name in enumerate(columns)])
-
-
-def header_of(lines: DataFrame) -> Column:
-    return F.split(F.col("line"), ",", -1)
