@@ -1,12 +1,18 @@
 """Per-athlete activity sessions from the message stream, kept in streaming state.
 
-State per athlete: summaries of its sessions (first and last event
-time, message count, sports) and digests of the messages already seen,
-so redeliveries count once. A new message joins every session it lies
-within the gap of, merging them; summaries suffice, since sessions are
-maximal runs whose neighbours are more than a gap apart. Each update
-emits the athlete's sessions under a rising version, appended to a file
-table exactly once; readers keep each athlete's latest version.
+Event time carries a two-hour watermark: a message more than two hours
+behind the greatest event time seen is late and left out. That bounds
+the state per athlete to what a new message can still touch: its open
+sessions (first and last event time, message count, sports) and the
+digests of messages inside the watermark, so a redelivery counts once.
+A session whose last message plus the gap lies behind the watermark can
+never grow again; it is emitted once as closed and leaves the state. An
+event-time timeout closes the sessions of athletes that fall silent.
+
+Each update emits the athlete's closed sessions and, under a rising
+version, its open ones, appended to a file table exactly once; readers
+keep every closed session and the open sessions of each athlete's latest
+version.
 """
 
 from __future__ import annotations
@@ -15,6 +21,7 @@ import json
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,90 +31,111 @@ from podium.session import run_dir
 from podium.streaming.runner import table_messages
 
 GAP_MICROS = 30 * 60 * 1_000_000
+LATE_AFTER = "2 hours"
 
-UPDATE_SCHEMA = "athlete_id int, start_us long, end_us long, messages long, sports long, version long"
+UPDATE_SCHEMA = "athlete_id int, start_us long, end_us long, messages long, sports long, closed boolean, version long"
 STATE_SCHEMA = "sessions string, seen string, version long"
 
 
-def add_message(sessions: list[list], et: int, sport: str | None, gap: int = GAP_MICROS) -> list[list]:
-    """Sessions [first, last, count, sports] after one more message at ``et``."""
-    first, last, count, sports = et, et, 1, set() if sport is None else {sport}
-    kept = []
-    for s in sessions:
-        if s[0] - gap <= et <= s[1] + gap:
-            first, last, count = min(first, s[0]), max(last, s[1]), count + s[2]
-            sports |= set(s[3])
-        else:
-            kept.append(s)
-    kept.append([first, last, count, sorted(sports)])
-    kept.sort(key=lambda s: s[0])
+def point_runs(et_us: np.ndarray, sports: pd.Series, gap: int = GAP_MICROS) -> list[list]:
+    """New messages collapsed into runs [first, last, count, sports] no more than ``gap`` apart."""
+    order = np.argsort(et_us, kind="stable")
+    ets, sp = et_us[order], sports.iloc[order].reset_index(drop=True)
+    run = np.concatenate([[0], np.cumsum(np.diff(ets) > gap)])
+    frame = pd.DataFrame({"run": run, "et": ets, "sport": sp})
+    runs = []
+    for _, g in frame.groupby("run", sort=True):
+        runs.append([int(g["et"].iloc[0]), int(g["et"].iloc[-1]), len(g), sorted(set(g["sport"].dropna()))])
+    return runs
+
+
+def merge_sessions(sessions: list[list], runs: list[list], gap: int = GAP_MICROS) -> list[list]:
+    """Maximal sessions from existing sessions and new runs, by one sweep in start order."""
+    spans = sorted([*sessions, *runs], key=lambda s: s[0])
     merged: list[list] = []
-    for s in kept:
-        if merged and s[0] - merged[-1][1] <= gap:
+    for first, last, count, sports in spans:
+        if merged and first - merged[-1][1] <= gap:
             m = merged[-1]
-            merged[-1] = [m[0], max(m[1], s[1]), m[2] + s[2], sorted(set(m[3]) | set(s[3]))]
+            merged[-1] = [m[0], max(m[1], last), m[2] + count, sorted(set(m[3]) | set(sports))]
         else:
-            merged.append(s)
+            merged.append([first, last, count, list(sports)])
     return merged
 
 
+def _rows(key: tuple, sessions: list[list], closed: bool, version: int) -> pd.DataFrame:
+    return pd.DataFrame({
+        "athlete_id": pd.Series([key[0]] * len(sessions), dtype="int32"),
+        "start_us": pd.Series([s[0] for s in sessions], dtype="int64"),
+        "end_us": pd.Series([s[1] + GAP_MICROS for s in sessions], dtype="int64"),
+        "messages": pd.Series([s[2] for s in sessions], dtype="int64"),
+        "sports": pd.Series([len(s[3]) for s in sessions], dtype="int64"),
+        "closed": pd.Series([closed] * len(sessions), dtype="bool"),
+        "version": pd.Series([version] * len(sessions), dtype="int64"),
+    })
+
+
 def _update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     if state.exists:
         blob, seen_blob, version = state.get
-        sessions, seen = json.loads(blob), set(json.loads(seen_blob))
+        sessions, seen = json.loads(blob), json.loads(seen_blob)
     else:
-        sessions, seen, version = [], set(), 0
-    changed = False
-    for pdf in batches:
-        for digest, et, sport in zip(pdf["digest"], pdf["et_us"], pdf["sport"]):
-            if digest in seen:
-                continue
-            seen.add(digest)
-            sessions = add_message(sessions, int(et), None if sport is None or pd.isna(sport) else sport)
-            changed = True
-    if not changed:
+        sessions, seen, version = [], {}, 0
+    if state.hasTimedOut:
+        # The closing update supersedes the open rows of earlier versions;
+        # only the version stays, so later updates of this athlete keep rising.
+        version += 1
+        state.update(("[]", "{}", version))
+        yield _rows(key, sessions, True, version)
         return
+    watermark_us = state.getCurrentWatermarkMs() * 1000
+    new = pd.concat(list(batches), ignore_index=True)
+    new = new[new["et_us"] >= watermark_us].drop_duplicates("digest")
+    new = new[~new["digest"].isin(seen.keys())]
+    if new.empty:
+        return
+    seen.update(zip(new["digest"], (int(e) for e in new["et_us"])))
+    sessions = merge_sessions(sessions, point_runs(new["et_us"].to_numpy(dtype="int64"), new["sport"]))
+    closed = [s for s in sessions if s[1] + GAP_MICROS < watermark_us]
+    still = [s for s in sessions if s[1] + GAP_MICROS >= watermark_us]
+    seen = {d: e for d, e in seen.items() if e >= watermark_us}
     version += 1
-    state.update((json.dumps(sessions), json.dumps(list(seen)), version))
-    yield pd.DataFrame({
-        "athlete_id": [key[0]] * len(sessions),
-        "start_us": [s[0] for s in sessions],
-        "end_us": [s[1] + GAP_MICROS for s in sessions],
-        "messages": [s[2] for s in sessions],
-        "sports": [len(s[3]) for s in sessions],
-        "version": [version] * len(sessions),
-    })
+    state.update((json.dumps(still), json.dumps(seen), version))
+    if still:
+        state.setTimeoutTimestamp((max(s[1] for s in still) + GAP_MICROS) // 1000 + 1)
+    yield pd.concat([_rows(key, closed, True, version), _rows(key, still, False, version)], ignore_index=True)
 
 
 def session_updates(messages: DataFrame) -> DataFrame:
-    """Stream of per-athlete session lists, one versioned list per update."""
+    """Stream of per-athlete session rows: closed ones once, open ones under a version."""
     from pyspark import cloudpickle
 
     from podium.streaming.messages import parsed_stream
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     parsed = parsed_stream(messages).where(F.col("athlete_id").isNotNull() & F.col("et").isNotNull())
-    rows = parsed.select(
+    rows = parsed.withWatermark("et", LATE_AFTER).select(
         "athlete_id",
+        "et",
         F.md5(F.to_json(F.struct("topic", "key", "value"))).alias("digest"),
         F.unix_micros("et").alias("et_us"),
         "sport",
     )
     updates = rows.groupBy("athlete_id").applyInPandasWithState(
-        _update, UPDATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        _update, UPDATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
     return updates.select(
         "athlete_id",
         F.timestamp_micros("start_us").alias("session_start"),
         F.timestamp_micros("end_us").alias("session_end"),
-        "messages", "sports", "version",
+        "messages", "sports", "closed", "version",
     )
 
 
 def latest_sessions(updates: DataFrame) -> DataFrame:
-    """Each athlete's sessions from its latest version."""
-    newest = updates.groupBy("athlete_id").agg(F.max("version").alias("version"))
-    return updates.join(newest, ["athlete_id", "version"]).drop("version")
+    """Every closed session, plus the open sessions of each athlete's latest version."""
+    newest = updates.groupBy("athlete_id").agg(F.max("version").alias("_newest"))
+    kept = updates.join(newest, "athlete_id").where(F.col("closed") | (F.col("version") == F.col("_newest")))
+    return kept.select("athlete_id", "session_start", "session_end", "messages", "sports")
 
 
 def stream_athlete_sessions(spark: SparkSession, root: str) -> DataFrame:
