@@ -22,21 +22,38 @@ def _plausible(col: Column, measure: str) -> Column:
     return F.when(col.between(lo, hi) & ~F.isnan(col), col)
 
 
-def fill_missing(athletes: DataFrame, target: str, other: str) -> DataFrame:
-    """``athletes`` (sex, sport, country_noc, height, weight as doubles) with ``<target>_filled`` and ``<target>_imputed``."""
+def fill_missing(athletes: DataFrame, target: str, other: str, fit_on: DataFrame | None = None) -> DataFrame:
+    """``athletes`` (sex, sport, country_noc, height, weight as doubles) with ``<target>_filled`` and ``<target>_imputed``.
+
+    The model is fitted on ``fit_on`` (default: ``athletes`` itself), so a
+    second measure can be filled from the same input rows without fitting
+    on the output of the first.
+
+    One rollup over (sex, sport, country) reads the rows once and gives
+    every level the model needs: the group means, the per-sex line, and
+    the means of both measures over complete pairs, from which each
+    (sport, sex) mean residual follows without a second pass.
+    """
     y, x = _plausible(F.col(target), target), _plausible(F.col(other), other)
-    fit = athletes.select("sex", "sport", "country_noc", y.alias("_y"), x.alias("_x"))
-    line = fit.groupBy("sex").agg(F.regr_slope("_y", "_x").alias("_b"), F.regr_intercept("_y", "_x").alias("_a"))
-    resid = fit.join(line, "sex", "left").select(
-        "sex", "sport", (F.col("_y") - (F.col("_a") + F.col("_b") * F.col("_x"))).alias("_r")
-    ).groupBy("sport", "sex").agg(F.avg("_r").alias("_r"))
-    m3 = fit.groupBy("sport", "sex", "country_noc").agg(F.avg("_y").alias("_m3"))
-    m2 = fit.groupBy("sport", "sex").agg(F.avg("_y").alias("_m2"))
-    m1 = fit.groupBy("sex").agg(F.avg("_y").alias("_m1"))
-    m0 = fit.agg(F.avg("_y").alias("_m0")).withColumn("_k", F.lit(1))
+    fit = (athletes if fit_on is None else fit_on).select("sex", "sport", "country_noc", y.alias("_y"), x.alias("_x"))
+    both = F.col("_x").isNotNull() & F.col("_y").isNotNull()
+    levels = fit.rollup("sex", "sport", "country_noc").agg(
+        F.grouping_id().alias("_g"),
+        F.try_divide(F.sum("_y"), F.count("_y")).alias("_m"),
+        F.try_divide(F.sum(F.when(both, F.col("_x"))), F.count(F.when(both, 1))).alias("_mx"),
+        F.try_divide(F.sum(F.when(both, F.col("_y"))), F.count(F.when(both, 1))).alias("_my"),
+        F.regr_slope("_y", "_x").alias("_b"),
+        F.regr_intercept("_y", "_x").alias("_a"),
+    )
+    # grouping_id bits mark rolled-up keys: 0 = (sex, sport, country), 1 = (sex, sport), 3 = (sex), 7 = all.
+    m3 = levels.where(F.col("_g") == 0).select("sex", "sport", "country_noc", F.col("_m").alias("_m3"))
+    per_sex = levels.where(F.col("_g") == 3).select("sex", "_a", "_b", F.col("_m").alias("_m1"))
+    m2 = levels.where(F.col("_g") == 1).select("sex", "sport", "_m", "_mx", "_my").join(per_sex.drop("_m1"), "sex").select(
+        "sport", "sex", F.col("_m").alias("_m2"), (F.col("_my") - (F.col("_a") + F.col("_b") * F.col("_mx"))).alias("_r")
+    )
+    m0 = levels.where(F.col("_g") == 7).select(F.lit(1).alias("_k"), F.col("_m").alias("_m0"))
     joined = (
-        athletes.join(line, "sex", "left").join(resid, ["sport", "sex"], "left")
-        .join(m3, ["sport", "sex", "country_noc"], "left").join(m2, ["sport", "sex"], "left").join(m1, "sex", "left")
+        athletes.join(per_sex, "sex", "left").join(m2, ["sport", "sex"], "left").join(m3, ["sport", "sex", "country_noc"], "left")
         .withColumn("_k", F.lit(1)).join(F.broadcast(m0), "_k", "left")
     )
     by_line = F.when(x.isNotNull() & F.col("_b").isNotNull(), F.col("_a") + F.col("_b") * x + F.coalesce(F.col("_r"), F.lit(0.0)))

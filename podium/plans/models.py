@@ -25,7 +25,7 @@ def imputed_bio(results: DataFrame, bio: DataFrame) -> DataFrame:
         P.as_double(F.col("height")).alias("height"), P.as_double(F.col("weight")).alias("weight"),
     )
     with_h = fill_missing(typed, "height", "weight")
-    return fill_missing(with_h, "weight", "height")
+    return fill_missing(with_h, "weight", "height", fit_on=typed)
 
 
 def impute_missing_measures(spark: SparkSession, root: str) -> DataFrame:
