@@ -251,6 +251,26 @@ def bio_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def bio_conflicting_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Values of sex, birth and bio country code for ids whose silver bio rows disagree on them.
+
+    One row per (athlete_id, field, value) with the silver rows carrying
+    it, for every field that holds more than one value for the id; such
+    ids split into several gold groups, so the dimension wants fixing
+    first. The three fields are stacked into (field, value) rows and
+    counted, so a hot id costs one row per distinct value, and the window
+    that counts an id's values sees those rows only.
+    """
+    from pyspark.sql import Window
+
+    _, bio = silver_tables(spark, root)
+    fields = ("sex", "born", "country_noc")
+    stacked = bio.select("athlete_id", F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])).alias("v"))
+    counts = stacked.groupBy("athlete_id", "v.field", "v.value").agg(F.count(F.lit(1)).alias("silver_rows"))
+    versions = F.count(F.lit(1)).over(Window.partitionBy("athlete_id", "field"))
+    return counts.withColumn("versions", versions).where(F.col("versions") > 1)
+
+
 def join_key_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Per id in both silver tables: result rows, bio rows and the pairs they make."""
     results, bio = silver_tables(spark, root)

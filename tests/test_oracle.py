@@ -35,6 +35,7 @@ CASES = [
     (lake.rollup_avg_stats, PLANS_SQL / "rollup_avg_stats.sql"),
     (lake.results_without_bio, PLANS_SQL / "results_without_bio.sql"),
     (lake.bio_duplicate_ids, PLANS_SQL / "bio_duplicate_ids.sql"),
+    (lake.bio_conflicting_versions, PLANS_SQL / "bio_conflicting_versions.sql"),
     (lake.join_key_fanout, PLANS_SQL / "join_key_fanout.sql"),
     (lake.country_code_mismatch, PLANS_SQL / "country_code_mismatch.sql"),
     (lake.enrich_results_with_bio, PLANS_SQL / "enrich_results_with_bio.sql"),
