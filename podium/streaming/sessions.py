@@ -6,8 +6,11 @@ the state per athlete to what a new message can still touch: its open
 sessions (first and last event time, message count, sports) and the
 digests of messages inside the watermark, so a redelivery counts once.
 A session whose last message plus the gap lies behind the watermark can
-never grow again; it is emitted once as closed and leaves the state. An
-event-time timeout closes the sessions of athletes that fall silent.
+never grow again; at the athlete's next update it is emitted once as
+closed and leaves the state. An athlete that falls silent keeps only its
+few open sessions and recent digests, so the state grows with the number
+of athletes, not with the messages; no timeout pass over every key is
+needed.
 
 Each update emits the athlete's closed sessions and, under a rising
 version, its open ones, appended to a file table exactly once; readers
@@ -21,7 +24,6 @@ import json
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,16 +39,19 @@ UPDATE_SCHEMA = "athlete_id int, start_us long, end_us long, messages long, spor
 STATE_SCHEMA = "sessions string, seen string, version long"
 
 
-def point_runs(et_us: np.ndarray, sports: pd.Series, gap: int = GAP_MICROS) -> list[list]:
-    """New messages collapsed into runs [first, last, count, sports] no more than ``gap`` apart."""
-    order = np.argsort(et_us, kind="stable")
-    ets, sp = et_us[order], sports.iloc[order].reset_index(drop=True)
-    run = np.concatenate([[0], np.cumsum(np.diff(ets) > gap)])
-    frame = pd.DataFrame({"run": run, "et": ets, "sport": sp})
-    runs = []
-    for _, g in frame.groupby("run", sort=True):
-        runs.append([int(g["et"].iloc[0]), int(g["et"].iloc[-1]), len(g), sorted(set(g["sport"].dropna()))])
-    return runs
+def point_runs(points: list[tuple[int, str | None]], gap: int = GAP_MICROS) -> list[list]:
+    """New messages (et, sport) collapsed into runs [first, last, count, sports] no more than ``gap`` apart."""
+    runs: list[list] = []
+    for et, sport in sorted(points, key=lambda p: p[0]):
+        if runs and et - runs[-1][1] <= gap:
+            run = runs[-1]
+            run[1], run[2] = et, run[2] + 1
+        else:
+            run = [et, et, 1, set()]
+            runs.append(run)
+        if sport is not None:
+            run[3].add(sport)
+    return [[r[0], r[1], r[2], sorted(r[3])] for r in runs]
 
 
 def merge_sessions(sessions: list[list], runs: list[list], gap: int = GAP_MICROS) -> list[list]:
@@ -62,15 +67,16 @@ def merge_sessions(sessions: list[list], runs: list[list], gap: int = GAP_MICROS
     return merged
 
 
-def _rows(key: tuple, sessions: list[list], closed: bool, version: int) -> pd.DataFrame:
+def _rows(key: tuple, closed: list[list], still: list[list], version: int) -> pd.DataFrame:
+    both = closed + still
     return pd.DataFrame({
-        "athlete_id": pd.Series([key[0]] * len(sessions), dtype="int32"),
-        "start_us": pd.Series([s[0] for s in sessions], dtype="int64"),
-        "end_us": pd.Series([s[1] + GAP_MICROS for s in sessions], dtype="int64"),
-        "messages": pd.Series([s[2] for s in sessions], dtype="int64"),
-        "sports": pd.Series([len(s[3]) for s in sessions], dtype="int64"),
-        "closed": pd.Series([closed] * len(sessions), dtype="bool"),
-        "version": pd.Series([version] * len(sessions), dtype="int64"),
+        "athlete_id": pd.Series([key[0]] * len(both), dtype="int32"),
+        "start_us": pd.Series([s[0] for s in both], dtype="int64"),
+        "end_us": pd.Series([s[1] + GAP_MICROS for s in both], dtype="int64"),
+        "messages": pd.Series([s[2] for s in both], dtype="int64"),
+        "sports": pd.Series([len(s[3]) for s in both], dtype="int64"),
+        "closed": pd.Series([True] * len(closed) + [False] * len(still), dtype="bool"),
+        "version": pd.Series([version] * len(both), dtype="int64"),
     })
 
 
@@ -80,29 +86,22 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.D
         sessions, seen = json.loads(blob), json.loads(seen_blob)
     else:
         sessions, seen, version = [], {}, 0
-    if state.hasTimedOut:
-        # The closing update supersedes the open rows of earlier versions;
-        # only the version stays, so later updates of this athlete keep rising.
-        version += 1
-        state.update(("[]", "{}", version))
-        yield _rows(key, sessions, True, version)
-        return
     watermark_us = state.getCurrentWatermarkMs() * 1000
-    new = pd.concat(list(batches), ignore_index=True)
-    new = new[new["et_us"] >= watermark_us].drop_duplicates("digest")
-    new = new[~new["digest"].isin(seen.keys())]
-    if new.empty:
+    fresh: dict[str, tuple[int, str | None]] = {}
+    for pdf in batches:
+        for digest, et, sport in zip(pdf["digest"].tolist(), pdf["et_us"].tolist(), pdf["sport"].tolist()):
+            if et >= watermark_us and digest not in seen and digest not in fresh:
+                fresh[digest] = (et, sport if isinstance(sport, str) else None)
+    if not fresh:
         return
-    seen.update(zip(new["digest"], (int(e) for e in new["et_us"])))
-    sessions = merge_sessions(sessions, point_runs(new["et_us"].to_numpy(dtype="int64"), new["sport"]))
+    seen.update((d, p[0]) for d, p in fresh.items())
+    sessions = merge_sessions(sessions, point_runs(list(fresh.values())))
     closed = [s for s in sessions if s[1] + GAP_MICROS < watermark_us]
     still = [s for s in sessions if s[1] + GAP_MICROS >= watermark_us]
     seen = {d: e for d, e in seen.items() if e >= watermark_us}
     version += 1
     state.update((json.dumps(still), json.dumps(seen), version))
-    if still:
-        state.setTimeoutTimestamp((max(s[1] for s in still) + GAP_MICROS) // 1000 + 1)
-    yield pd.concat([_rows(key, closed, True, version), _rows(key, still, False, version)], ignore_index=True)
+    yield _rows(key, closed, still, version)
 
 
 def session_updates(messages: DataFrame) -> DataFrame:
@@ -121,7 +120,7 @@ def session_updates(messages: DataFrame) -> DataFrame:
         "sport",
     )
     updates = rows.groupBy("athlete_id").applyInPandasWithState(
-        _update, UPDATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
+        _update, UPDATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
     return updates.select(
         "athlete_id",

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from podium.session import run_dir
 from podium.streaming.messages import archive_messages, distinct_results, quarantine_invalid
 from podium.streaming.runner import file_messages, read_batches
-import numpy as np
-import pandas as pd
-
 from podium.streaming.runner import append_files
 from podium.streaming.sessions import GAP_MICROS, latest_sessions, merge_sessions, point_runs, session_updates
 
@@ -83,8 +80,7 @@ def test_merged_batches_match_sorted_sessions_in_any_order():
         batch = events[start:start + size]
         start += size
         for a in {a for a, _, _ in batch}:
-            mine = [(e, s) for x, e, s in batch if x == a]
-            runs = point_runs(np.array([e for e, _ in mine], dtype="int64"), pd.Series([s for _, s in mine], dtype="object"))
+            runs = point_runs([(e, s) for x, e, s in batch if x == a])
             state[a] = merge_sessions(state.get(a, []), runs)
     got = sorted((a, x[0], x[1], x[2], len(x[3])) for a, ss in state.items() for x in ss)
     assert got == _brute_sessions(events)
