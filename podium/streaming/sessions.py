@@ -70,13 +70,13 @@ def merge_sessions(sessions: list[list], runs: list[list], gap: int = GAP_MICROS
 def _rows(key: tuple, closed: list[list], still: list[list], version: int) -> pd.DataFrame:
     both = closed + still
     return pd.DataFrame({
-        "athlete_id": pd.Series([key[0]] * len(both), dtype="int32"),
-        "start_us": pd.Series([s[0] for s in both], dtype="int64"),
-        "end_us": pd.Series([s[1] + GAP_MICROS for s in both], dtype="int64"),
-        "messages": pd.Series([s[2] for s in both], dtype="int64"),
-        "sports": pd.Series([len(s[3]) for s in both], dtype="int64"),
-        "closed": pd.Series([True] * len(closed) + [False] * len(still), dtype="bool"),
-        "version": pd.Series([version] * len(both), dtype="int64"),
+        "athlete_id": [key[0]] * len(both),
+        "start_us": [s[0] for s in both],
+        "end_us": [s[1] + GAP_MICROS for s in both],
+        "messages": [s[2] for s in both],
+        "sports": [len(s[3]) for s in both],
+        "closed": [True] * len(closed) + [False] * len(still),
+        "version": [version] * len(both),
     })
 
 
