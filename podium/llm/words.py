@@ -88,16 +88,3 @@ def sliding(values: np.ndarray, width: int, pick) -> np.ndarray:
         span *= 2
     rest = width - span
     return pick(out[: len(out) - rest], out[rest:]) if rest else out
-
-
-def minimizers(grams: np.ndarray, valid: np.ndarray, width: int) -> np.ndarray:
-    """Which grams are the minimum of some run of ``width`` grams inside one text.
-
-    ``valid`` says for each run whether it lies in one text. The choice depends
-    on the run's content only, so equal runs choose alike.
-    """
-    if len(grams) < width:
-        return np.zeros(len(grams), bool)
-    least = np.where(valid, sliding(grams, width, np.minimum), 0)
-    edge = np.zeros(width - 1, np.uint64)
-    return (sliding(np.concatenate([edge, least, edge]), width, np.maximum) == grams) & (grams > 0)
