@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.viterbi import best_labels
-from podium.llm.words import LOWER, joined, word_bounds
+from podium.llm.words import LOWER, joined, parts, word_bounds
 
 GRAMS = 1 << 16
 #: First lead byte of each range of scripts in UTF-8: ASCII, Latin, Greek, Cyrillic, Hebrew, Arabic, other,
@@ -148,11 +148,12 @@ def train(labelled: DataFrame, max_docs: int = 20_000) -> Model:
         for batch in batches:
             langs = np.array(batch["lang"].to_pylist(), object)
             for lang in set(langs):
-                data, _ = joined(batch["text"].filter(pa.array(langs == lang)))
-                script = SCRIPT[data]
                 table = tables.setdefault(lang, np.zeros(GRAMS + N_SCRIPTS, np.int64))
-                table[:GRAMS] += np.bincount(_grams(data)[script > 0], minlength=GRAMS)
-                table[GRAMS:] += np.bincount(script, minlength=N_SCRIPTS) * (np.arange(N_SCRIPTS) > 0)
+                for part in parts(batch.filter(pa.array(langs == lang))):
+                    data, _ = joined(part["text"])
+                    script = SCRIPT[data]
+                    table[:GRAMS] += np.bincount(_grams(data)[script > 0], minlength=GRAMS)
+                    table[GRAMS:] += np.bincount(script, minlength=N_SCRIPTS) * (np.arange(N_SCRIPTS) > 0)
         for lang, table in tables.items():
             used = np.flatnonzero(table)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used)), pa.array(used), pa.array(table[used])], ["lang", "gram", "n"])
@@ -168,12 +169,13 @@ def identify(docs: DataFrame, model: Model, into: str = "language", penalty: flo
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one table row per trigram, whatever the corpus
 
-    @F.pandas_udf(PREDICTION)
-    def language(texts: pd.Series) -> pd.DataFrame:
-        values, found = pa.array(texts, pa.string(), from_pandas=True), []
-        for at in range(0, len(values), 256):
-            found += predict(values[at:at + 256], shared.value, penalty)
-        spans = [[{"lang": x, "start": a, "end": b} for x, a, b in s] for _, _, s in found]
-        return pd.DataFrame({"lang": [f[0] for f in found], "score": [f[1] for f in found], "spans": pd.Series(spans, dtype=object)})
+    @F.arrow_udf(PREDICTION)
+    def language(texts: pa.Array) -> pa.Array:
+        batch, found = pa.RecordBatch.from_arrays([texts], ["text"]), []
+        for part in parts(batch, most=1 << 19):
+            found += predict(part["text"], shared.value, penalty)
+        rows = [{"lang": x, "score": score, "spans": [{"lang": y, "start": a, "end": b} for y, a, b in spans]} for x, score, spans in found]
+        span = pa.struct([("lang", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+        return pa.array(rows, pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(span))]))
 
     return docs.withColumn(into, language("text"))

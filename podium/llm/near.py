@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.common import staged
-from podium.llm.words import mixed, sequence_hashes, within_text, word_hashes
+from podium.llm.words import mixed, parts, sequence_hashes, within_text, word_hashes
 from podium.operators.graph import connected_components
 
 REGISTERS = 80
@@ -92,15 +92,11 @@ def identities(grams: np.ndarray, n: np.ndarray) -> list[pa.Array]:
     return [pa.array(x.view(np.int64)) for x in sums]
 
 
-def _parts(batch: pa.RecordBatch, rows: int = 256) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(at, rows) for at in range(0, len(batch), rows))
-
-
 def _sketched(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, n (set size), a 128-bit identity of the set (k1, k2) and its registers; NULL registers for an empty set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in _parts(b)):
+        for part in (p for b in batches for p in parts(b)):
             grams, n = shingle_sets(part["text"], size)
             full = np.flatnonzero(n)
             registers = np.full(len(n), None, object)
@@ -149,7 +145,7 @@ def _full_sets(docs: DataFrame, size: int) -> DataFrame:
     """Each distinct shingle set of ``docs``: its identity and all its shingle hashes."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for b in batches for p in _parts(b)):
+        for part in (p for b in batches for p in parts(b)):
             grams, n = shingle_sets(part["text"], size)
             ends = pa.array(np.concatenate([[0], np.cumsum(n)]).astype(np.int32))
             arrays = [*identities(grams, n), pa.ListArray.from_arrays(ends, pa.array(grams.view(np.int64)))]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.common import set_aside, staged
-from podium.llm.words import sequence_hashes, sliding, within_text, word_hashes
+from podium.llm.words import parts, sequence_hashes, sliding, within_text, word_hashes
 
 #: Words in the grams among which a minimizer is chosen.
 GRAM = 8
@@ -66,8 +66,8 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by([("doc", "ascending"), ("twin", "ascending")])
-            for at in range(0, len(batch), 1024):
-                yield from cut(batch.slice(at, 1024))
+            for part in parts(batch, most=4 << 20):
+                yield from cut(part)
 
     return docs.mapInArrow(pieces, PIECE)
 

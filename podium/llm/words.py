@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,16 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def parts(batch: pa.RecordBatch, column: str = "text", most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of ``most`` bytes of text or one row, so that arrays over their bytes stay small."""
+    sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+    ends, at = np.cumsum(sizes.astype(np.int64)), 0
+    while at < len(batch):
+        stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, "right")))
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
 def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, each followed by a line end, and where each text starts."""
     texts = pc.fill_null(texts, "")
@@ -39,7 +50,7 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[::2], edge[1::2]
 
 
-@functools.lru_cache(2)
+@functools.lru_cache(1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of ``STEP`` and of its inverse, modulo 2**64."""
     back = np.uint64(pow(int(STEP), -1, 1 << 64))
@@ -56,7 +67,7 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     if lower:
         data = LOWER[data]
     start, end = word_bounds(data)
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(21, int(len(data)).bit_length()))
     # A word's hash is its polynomial in STEP: a difference of running sums, shifted to the word's start.
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)])])
     return mixed((sums[end] - sums[start]) * down[start]), np.diff(np.searchsorted(start, np.append(begins, len(data))))
