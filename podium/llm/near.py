@@ -8,8 +8,8 @@ unlikely ones, and the full sets confirm the rest.
 
 No group's pairs are ever listed. Equal sets count as one from the start, and
 the members of a bucket are compared with two of its members only. Pairs are
-confirmed in rounds, each member's likeliest first; pairs whose ends are
-connected by then need no check.
+confirmed in rounds, each member's likeliest first; pairs whose ends
+hang on one centre by then need no check.
 """
 
 from __future__ import annotations
@@ -163,6 +163,13 @@ def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     return pairs.where(100 * common >= percent * (F.col("na") + F.col("nb") - common)).select("a", "b")
 
 
+def _stars(links: DataFrame) -> DataFrame:
+    """node and star: for each linked set the centre it hangs on, followed one link further. Equal stars mean one component."""
+    one = links.groupBy("a").agg(F.min(F.struct(F.xxhash64("b").alias("draw"), "b"))["b"].alias("star"))
+    two = one.select(F.col("a").alias("star"), F.col("star").alias("next"))
+    return one.join(two, "star", "left").select(F.col("a").alias("node"), F.coalesce("next", "star").alias("star"))
+
+
 def _components(links: DataFrame) -> DataFrame:
     """node and component of every set with a link; links to one b make one group."""
     member = links.select(F.col("a").alias("node"), F.col("b").alias("group")).unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("group")))
@@ -210,10 +217,13 @@ def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, perce
         ranked = staged(pairs.withColumn("place", F.row_number().over(first)), "near-round")
         found = staged(_confirmed(ranked.where(F.col("place") <= most), full, percent), "near-links")
         links = found if links is None else links.unionByName(found)
-        parts = _components(links)
-        ends = [parts.select(F.col("node").alias(x), F.col("component").alias(f"c{x}")) for x in "ab"]
-        apart = ranked.where(F.col("place") > most).drop("place").join(ends[0], "a", "left").join(ends[1], "b", "left")
-        pairs = staged(apart.where(F.coalesce(F.col("ca") != F.col("cb"), F.lit(True))).drop("ca", "cb"), "near-pairs")
+        if most == ROUNDS[-1]:
+            break
+        stars = _stars(links)
+        apart = ranked.where(F.col("place") > most).drop("place")
+        for x in "ab":
+            apart = apart.join(stars.select(F.col("node").alias(x), F.col("star").alias(f"s{x}")), x, "left")
+        pairs = staged(apart.where(F.coalesce("sa", "a") != F.coalesce("sb", "b")).drop("sa", "sb"), "near-pairs")
         if pairs.isEmpty():
             break
-    return parts
+    return _components(links)
