@@ -30,7 +30,9 @@ def to_message_frame(df: DataFrame, key: Column | None = None) -> DataFrame:
 
 def is_json_object(value: Column) -> Column:
     """True when the text is one complete JSON object."""
-    return F.json_object_keys(value).isNotNull()
+    # As the first of two array elements, a body with anything after its object gives another count.
+    alone = F.from_json(F.concat(F.lit("["), value, F.lit(",1]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.json_object_keys(value).isNotNull() & F.coalesce(F.size(alone) == 2, F.lit(False))
 
 
 def parse_result_body(value: Column) -> Column:

@@ -37,8 +37,8 @@ def file_messages(spark: SparkSession, folder: str, pattern: str = "*", max_file
 
 
 def table_messages(spark: SparkSession, root: str, table: str = "result_messages") -> DataFrame:
-    """The message table ``<root>/<table>.parquet`` read as a stream."""
-    return file_messages(spark, root, f"{table}.parquet")
+    """The message table ``<root>/<table>.parquet``, one file or a folder of part files, read as a stream."""
+    return file_messages(spark, f"{root.rstrip('/')}/{table}.parquet*")
 
 
 def run_available(query: StreamingQuery) -> None:

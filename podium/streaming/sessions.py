@@ -1,146 +1,42 @@
-"""Per-athlete activity sessions from the message stream, kept in streaming state.
+"""Per-athlete activity sessions from the message stream, by event time.
 
-Event time carries a two-hour watermark: a message more than two hours
-behind the greatest event time seen is late and left out. That bounds
-the state per athlete to what a new message can still touch: its open
-sessions (first and last event time, message count, sports) and the
-digests of messages inside the watermark, so a redelivery counts once.
-A session whose last message plus the gap lies behind the watermark can
-never grow again; at the athlete's next update it is emitted once as
-closed and leaves the state. An athlete that falls silent keeps only its
-few open sessions and recent digests, so the state grows with the number
-of athletes, not with the messages; no timeout pass over every key is
-needed.
-
-Each update emits the athlete's closed sessions and, under a rising
-version, its open ones, appended to a file table exactly once; readers
-keep every closed session and the open sessions of each athlete's latest
-version.
+Redelivered messages are dropped, then Spark's session windows group what is
+left. No message is too late to count: the result does not depend on how the
+input is cut into batches. The price is state for every session and message
+seen; a watermark on the parsed stream bounds it where late messages may go.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from podium.session import run_dir
-from podium.streaming.runner import table_messages
-
-GAP_MICROS = 30 * 60 * 1_000_000
-LATE_AFTER = "2 hours"
-
-UPDATE_SCHEMA = "athlete_id int, start_us long, end_us long, messages long, sports long, closed boolean, version long"
-STATE_SCHEMA = "sessions string, seen string, version long"
-
-
-def point_runs(points: list[tuple[int, str | None]], gap: int = GAP_MICROS) -> list[list]:
-    """New messages (et, sport) collapsed into runs [first, last, count, sports] no more than ``gap`` apart."""
-    runs: list[list] = []
-    for et, sport in sorted(points, key=lambda p: p[0]):
-        if runs and et - runs[-1][1] <= gap:
-            run = runs[-1]
-            run[1], run[2] = et, run[2] + 1
-        else:
-            run = [et, et, 1, set()]
-            runs.append(run)
-        if sport is not None:
-            run[3].add(sport)
-    return [[r[0], r[1], r[2], sorted(r[3])] for r in runs]
-
-
-def merge_sessions(sessions: list[list], runs: list[list], gap: int = GAP_MICROS) -> list[list]:
-    """Maximal sessions from existing sessions and new runs, by one sweep in start order."""
-    spans = sorted([*sessions, *runs], key=lambda s: s[0])
-    merged: list[list] = []
-    for first, last, count, sports in spans:
-        if merged and first - merged[-1][1] <= gap:
-            m = merged[-1]
-            merged[-1] = [m[0], max(m[1], last), m[2] + count, sorted(set(m[3]) | set(sports))]
-        else:
-            merged.append([first, last, count, list(sports)])
-    return merged
+from podium.streaming.runner import run_foreach, snapshot_writer, table_messages
 
+#: A message just 30 minutes after the last still belongs to its session, so the window is a microsecond longer.
+GAP = "1800000001 microseconds"
 
-def _rows(key: tuple, closed: list[list], still: list[list], version: int) -> pd.DataFrame:
-    both = closed + still
-    return pd.DataFrame({
-        "athlete_id": [key[0]] * len(both),
-        "start_us": [s[0] for s in both],
-        "end_us": [s[1] + GAP_MICROS for s in both],
-        "messages": [s[2] for s in both],
-        "sports": [len(s[3]) for s in both],
-        "closed": [True] * len(closed) + [False] * len(still),
-        "version": [version] * len(both),
-    })
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        blob, seen_blob, version = state.get
-        sessions, seen = json.loads(blob), json.loads(seen_blob)
-    else:
-        sessions, seen, version = [], {}, 0
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    fresh: dict[str, tuple[int, str | None]] = {}
-    for pdf in batches:
-        for digest, et, sport in zip(pdf["digest"].tolist(), pdf["et_us"].tolist(), pdf["sport"].tolist()):
-            if et >= watermark_us and digest not in seen and digest not in fresh:
-                fresh[digest] = (et, sport if isinstance(sport, str) else None)
-    if not fresh:
-        return
-    seen.update((d, p[0]) for d, p in fresh.items())
-    sessions = merge_sessions(sessions, point_runs(list(fresh.values())))
-    closed = [s for s in sessions if s[1] + GAP_MICROS < watermark_us]
-    still = [s for s in sessions if s[1] + GAP_MICROS >= watermark_us]
-    seen = {d: e for d, e in seen.items() if e >= watermark_us}
-    version += 1
-    state.update((json.dumps(still), json.dumps(seen), version))
-    yield _rows(key, closed, still, version)
-
-
-def session_updates(messages: DataFrame) -> DataFrame:
-    """Stream of per-athlete session rows: closed ones once, open ones under a version."""
-    from pyspark import cloudpickle
 
+def athlete_sessions(messages: DataFrame) -> DataFrame:
+    """Sessions of each athlete's messages: start, end (30 minutes after the last message), messages and distinct sports."""
     from podium.streaming.messages import parsed_stream
 
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    parsed = parsed_stream(messages).where(F.col("athlete_id").isNotNull() & F.col("et").isNotNull())
-    rows = parsed.withWatermark("et", LATE_AFTER).select(
-        "athlete_id",
-        "et",
-        F.md5(F.to_json(F.struct("topic", "key", "value"))).alias("digest"),
-        F.unix_micros("et").alias("et_us"),
-        "sport",
-    )
-    updates = rows.groupBy("athlete_id").applyInPandasWithState(
-        _update, UPDATE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return updates.select(
-        "athlete_id",
-        F.timestamp_micros("start_us").alias("session_start"),
-        F.timestamp_micros("end_us").alias("session_end"),
-        "messages", "sports", "closed", "version",
+    parsed = parsed_stream(messages).where("athlete_id is not null and et is not null").dropDuplicates(["topic", "key", "value"])
+    counted = parsed.groupBy("athlete_id", F.session_window("et", GAP).alias("session")).agg(
+        F.count(F.lit(1)).alias("messages"), F.size(F.collect_set("sport")).cast("long").alias("sports")
     )
+    end = (F.col("session.end") - F.expr("interval 1 microsecond")).alias("session_end")
+    return counted.select("athlete_id", F.col("session.start").alias("session_start"), end, "messages", "sports")
 
 
-def latest_sessions(updates: DataFrame) -> DataFrame:
-    """Every closed session, plus the open sessions of each athlete's latest version."""
-    newest = updates.groupBy("athlete_id").agg(F.max("version").alias("_newest"))
-    kept = updates.join(newest, "athlete_id").where(F.col("closed") | (F.col("version") == F.col("_newest")))
-    return kept.select("athlete_id", "session_start", "session_end", "messages", "sports")
+def run_sessions(messages: DataFrame, path: str, checkpoint: str) -> None:
+    """Bring the session table at ``path`` up to date with the messages available."""
+    run_foreach(athlete_sessions(messages), snapshot_writer(path), checkpoint, "complete")
 
 
 def stream_athlete_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Activity sessions per athlete, 30 minutes of silence apart, by event time."""
-    from podium.streaming.runner import append_files
-
     base = run_dir(spark, "sessions")
-    append_files(session_updates(table_messages(spark, root)), f"{base}/updates", f"{base}/checkpoint")
-    return latest_sessions(spark.read.parquet(f"{base}/updates"))
+    run_sessions(table_messages(spark, root), f"{base}/sessions", f"{base}/checkpoint")
+    return spark.read.parquet(f"{base}/sessions")

@@ -5,11 +5,13 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from podium.functions.messages import is_json_object
 from podium.session import run_dir
 from podium.streaming.messages import archive_messages, distinct_results, quarantine_invalid
-from podium.streaming.runner import file_messages, read_batches
-from podium.streaming.runner import append_files
-from podium.streaming.sessions import GAP_MICROS, latest_sessions, merge_sessions, point_runs, session_updates
+from podium.streaming.runner import file_messages, read_batches, table_messages
+from podium.streaming.sessions import run_sessions
+
+GAP_MICROS = 30 * 60 * 1_000_000
 
 MESSAGE_SCHEMA = "topic string, partition int, offset long, kafka_ts timestamp, key string, value string"
 
@@ -70,66 +72,37 @@ def _brute_sessions(events):
     return sorted((c[4], c[0], c[1], c[2], len(c[3] - {None})) for c in out)
 
 
-def test_merged_batches_match_sorted_sessions_in_any_order():
+def test_sessions_do_not_depend_on_the_batches(spark):
     rng = random.Random(3)
-    events = [(rng.randint(1, 3), rng.randint(0, 6 * GAP_MICROS), rng.choice(["a", "b", None])) for _ in range(300)]
-    state = {}
-    start = 0
-    while start < len(events):
-        size = rng.randint(1, 40)
-        batch = events[start:start + size]
-        start += size
-        for a in {a for a, _, _ in batch}:
-            runs = point_runs([(e, s) for x, e, s in batch if x == a])
-            state[a] = merge_sessions(state.get(a, []), runs)
-    got = sorted((a, x[0], x[1], x[2], len(x[3])) for a, ss in state.items() for x in ss)
-    assert got == _brute_sessions(events)
-
-
-def _session_messages(spark, path, rows):
-    df = spark.createDataFrame(rows, "topic string, partition int, offset long, kafka_ts string, key string, value string")
-    df.withColumn("kafka_ts", F.to_timestamp("kafka_ts")).coalesce(1).write.parquet(path)
-
-
-def _body(athlete, hhmm, sport="S"):
-    return f'{{"athlete_id": {athlete}, "sport": "{sport}", "timestamp": "2026-02-06 {hhmm}:00"}}'
-
-
-def test_sessions_close_behind_the_watermark_and_survive_a_restart(spark):
-    base = run_dir(spark, "test-sessions-late")
-    first = [("t", 0, 0, "2026-02-06 01:00:00", None, _body(1, "00:00")), ("t", 0, 1, "2026-02-06 01:00:00", None, _body(1, "00:10", "R")),
-             ("t", 0, 2, "2026-02-06 01:00:00", None, _body(1, "00:50")), ("t", 0, 3, "2026-02-06 01:00:00", None, _body(2, "00:05"))]
-    second = [("t", 0, 4, "2026-02-06 05:30:00", None, _body(1, "05:00")), ("t", 0, 5, "2026-02-06 05:30:00", None, _body(3, "05:10"))]
-    third = [("t", 0, 6, "2026-02-06 06:10:00", None, _body(1, "05:20", "R")),
-             ("t", 0, 7, "2026-02-06 06:10:00", None, _body(1, "00:10", "R")),  # a redelivery, now behind the watermark
-             ("t", 0, 8, "2026-02-06 06:10:00", None, _body(1, "01:00")),  # late: would have joined the 00:50 session
-             ("t", 0, 9, "2026-02-06 06:10:00", None, _body(2, "06:00"))]
-    src, out, ck = f"{base}/src", f"{base}/u", f"{base}/ck"
-    _session_messages(spark, f"{src}/part1", first)
-    _session_messages(spark, f"{src}/part2", second)
-    append_files(session_updates(file_messages(spark, src + "/*", max_files_per_trigger=1)), out, ck)
-    _session_messages(spark, f"{src}/part3", third)
-    append_files(session_updates(file_messages(spark, src + "/*", max_files_per_trigger=1)), out, ck)  # restart from the checkpoint
-    got = sorted(
-        (r.athlete_id, r.session_start.strftime("%H:%M"), r.session_end.strftime("%H:%M"), r.messages, r.sports)
-        for r in latest_sessions(spark.read.parquet(out)).collect()
-    )
-    assert got == [
-        (1, "00:00", "00:40", 2, 2), (1, "00:50", "01:20", 1, 1), (1, "05:00", "05:50", 2, 2),
-        (2, "00:05", "00:35", 1, 1), (2, "06:00", "06:30", 1, 1), (3, "05:10", "05:40", 1, 1),
-    ]
-    closed = spark.read.parquet(out).where("closed").select("athlete_id", "session_start").collect()
-    assert len(closed) == len(set(closed)) >= 2
-
-
-def test_session_stream_redeliveries_count_once(spark):
     base = run_dir(spark, "test-sessions")
-    rows = [("t", 0, i, f"2026-02-06 02:00:{i:02d}", None, f'{{"athlete_id": 1, "sport": "S", "timestamp": "2026-02-06 00:{m:02d}:00"}}')
-            for i, m in enumerate([0, 10, 10, 50, 55, 59])]
-    rows.append(("t", 0, 9, "2026-02-06 02:01:00", None, rows[1][5]))  # a redelivery of offset 1
-    df = spark.createDataFrame(rows, "topic string, partition int, offset long, kafka_ts string, key string, value string")
-    df.withColumn("kafka_ts", F.to_timestamp("kafka_ts")).write.parquet(f"{base}/src")
-    append_files(session_updates(file_messages(spark, f"{base}/src")), f"{base}/u", f"{base}/ck")
-    got = sorted((r.messages, r.sports) for r in latest_sessions(spark.read.parquet(f"{base}/u")).collect())
-    # minutes 0 and 10 (once) form one session; 50, 55, 59 another; the repeated body of minute 10 counts once.
-    assert got == [(2, 1), (3, 1)]
+    start, events, rows = 1_770_336_000_000, [], []
+    for i in range(240):
+        athlete, at, sport = rng.randint(1, 3), rng.randint(0, 600) * 60_000, rng.choice(["a", "b"])
+        body = f'{{"athlete_id": {athlete}, "sport": "{sport}", "n": {i}, "timestamp": {start + at}}}'
+        events.append((athlete, at * 1000, sport))
+        rows += [("t", 0, i, "2026-02-06 02:00:00", None, body)] * (2 if i % 9 == 0 else 1)  # some are delivered twice
+    rng.shuffle(rows)
+    found = {}
+    for parts in (1, 6):
+        for part in range(parts):
+            df = spark.createDataFrame(rows[part::parts], MESSAGE_SCHEMA.replace("timestamp", "string"))
+            df.withColumn("kafka_ts", F.to_timestamp("kafka_ts")).coalesce(1).write.mode("append").parquet(f"{base}/{parts}/result_messages.parquet")
+        run_sessions(file_messages(spark, f"{base}/{parts}/result_messages.parquet", max_files_per_trigger=1), f"{base}/out{parts}", f"{base}/ck{parts}")
+        got = spark.read.parquet(f"{base}/out{parts}").select(
+            "athlete_id", F.unix_micros("session_start") - start * 1000, F.unix_micros("session_end") - start * 1000 - GAP_MICROS, "messages", "sports"
+        )
+        found[parts] = sorted(map(tuple, got.collect()))
+    assert found[1] == found[6] == _brute_sessions(events)
+
+
+def test_message_table_may_be_a_folder_of_part_files(spark):
+    base = run_dir(spark, "test-folder")
+    _messages(spark, 40).repartition(3).write.parquet(f"{base}/result_messages.parquet")
+    archive_messages(table_messages(spark, base), f"{base}/out", f"{base}/ck")
+    assert spark.read.parquet(f"{base}/out").count() == 40
+
+
+def test_only_one_complete_object_is_a_message(spark):
+    bodies = ['{"athlete_id": 7}', ' {"a": [1, {"b": 2}]} ', '{"athlete_id": 7} trailing', '{"a": 1}{"b": 2}', "{'a': 1}", '{"a": 1},{"b": 2}', "[1]", "", None]
+    found = spark.createDataFrame([(b,) for b in bodies], "value string").select(F.coalesce(is_json_object(F.col("value")), F.lit(False))).collect()
+    assert [r[0] for r in found] == [True, True] + [False] * 7
