@@ -6,10 +6,12 @@ merge by maximum and like sets have equal registers. Bands of registers bring
 likely pairs together, a likelihood estimate over all registers drops the
 unlikely ones, and the full sets confirm the rest.
 
-No group's pairs are ever listed. Equal sets count as one from the start, and
-the members of a bucket are compared with two of its members only. Pairs are
-confirmed in rounds, each member's likeliest first; pairs whose ends
-hang on one centre by then need no check.
+Equal sets count as one from the start, and the members of a bucket are first
+compared with two of its members only. Pairs are confirmed in rounds, each
+member's likeliest first; pairs whose ends hang on one centre by then need no
+check. Buckets whose members still lie in several components get more and more
+centres, until every pair across components has been compared: no pair that
+shares a band is left out, and pairs inside a component are never listed.
 """
 
 from __future__ import annotations
@@ -32,8 +34,10 @@ BASE, RATE = 1.001, 20.0
 BANDS = [slice(i, i + 4) for i in range(0, REGISTERS, 4)] + [slice(i, i + 8) for i in range(0, REGISTERS, 8)]
 #: An odd factor and a mask for each register's hash function.
 FACTORS, MASKS = (np.random.default_rng(7).integers(0, 1 << 32, (2, REGISTERS), np.uint32) | np.array([[1], [0]], np.uint32))
-#: Pairs of each member that a round confirms; no member has more than two for each band.
-ROUNDS = (1, 4, 2 * len(BANDS))
+#: Pairs of each member that the first rounds confirm; the last round takes all that are left.
+ROUNDS = (1, 4)
+#: Centres of a bucket that is still open after the first pass, and how many times more each further pass has.
+CENTRES, GROWTH = 8, 8
 KEY = "struct<k1:bigint,k2:bigint>"
 
 
@@ -108,8 +112,8 @@ def _sketched(docs: DataFrame, size: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, "doc_id long, n long, k1 long, k2 long, registers binary")
 
 
-def _likely_pairs(sets: DataFrame, least: float) -> DataFrame:
-    """Pairs a, b of sets (with a's and b's sizes and their estimated similarity) that share a band, each set against two of its bucket."""
+def _buckets(sets: DataFrame) -> DataFrame:
+    """The bucket of each set in every band of registers."""
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,6 +124,40 @@ def _likely_pairs(sets: DataFrame, least: float) -> DataFrame:
                     key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + column)
                 yield pa.RecordBatch.from_arrays([batch["set"], pa.array(key.view(np.int64))], ["set", "bucket"])
 
+    return sets.select("set", "registers").mapInArrow(bands, f"set {KEY}, bucket long")
+
+
+def _first_pairs(buckets: DataFrame) -> DataFrame:
+    """Each set with two of its bucket."""
+    # One centre is drawn alike in all buckets, so that a family meets in few centres; the other differs, to reach all its members.
+    draws = [F.xxhash64("set"), F.xxhash64("bucket", "set")]
+    drawn = [F.min(F.struct(draw.alias("draw"), "set"))["set"].alias(f"c{i}") for i, draw in enumerate(draws)]
+    centres = buckets.groupBy("bucket").agg(*drawn, F.count(F.lit(1)).alias("members")).where("members > 1")
+    centres = centres.select("bucket", F.explode(F.array_distinct(F.array("c0", "c1"))).alias("b"))
+    return buckets.join(centres, "bucket").where(F.col("set") != F.col("b")).select(F.col("set").alias("a"), "b").distinct()
+
+
+def _open_buckets(buckets: DataFrame, parts: DataFrame | None, compared: int) -> DataFrame:
+    """Members of the buckets that span several components and have more members than were ``compared`` with all others."""
+    if parts is None:
+        placed = buckets.withColumn("component", F.col("set"))
+    else:
+        placed = buckets.join(parts.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    spread = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(spread.where((F.col("members") > compared) & (F.col("low") != F.col("high"))).select("bucket", "members"), "bucket")
+
+
+def _further_pairs(members: DataFrame, centres: int) -> DataFrame:
+    """Each member of an open bucket with about ``centres`` members of other components, or with all if the bucket has no more."""
+    draw = F.pmod(F.xxhash64("set", "bucket"), F.lit(1 << 30)) / (1 << 30)
+    drawn = members.where(draw * F.col("members") < centres).select("bucket", F.col("set").alias("c"), F.col("component").alias("other"))
+    met = members.join(drawn, "bucket").where(F.col("component") != F.col("other"))
+    return met.select(F.greatest("set", "c").alias("a"), F.least("set", "c").alias("b")).distinct()
+
+
+def _likely(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The pairs a, b that may be alike enough, with both sizes and the estimated similarity."""
+
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
@@ -128,13 +166,6 @@ def _likely_pairs(sets: DataFrame, least: float) -> DataFrame:
                 keep = pa.array(like >= least - 4 * np.sqrt(least * (1 - least) / REGISTERS))
                 yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], batch["na"], batch["nb"], pa.array(like)], ["a", "b", "na", "nb", "like"]).filter(keep)
 
-    buckets = staged(sets.select("set", "registers").mapInArrow(bands, f"set {KEY}, bucket long"), "near-buckets")
-    # One centre is drawn alike in all buckets, so that a family meets in few centres; the other differs, to reach all its members.
-    draws = [F.xxhash64("set"), F.xxhash64("bucket", "set")]
-    drawn = [F.min(F.struct(draw.alias("draw"), "set"))["set"].alias(f"c{i}") for i, draw in enumerate(draws)]
-    centres = buckets.groupBy("bucket").agg(*drawn, F.count(F.lit(1)).alias("members")).where("members > 1")
-    centres = centres.select("bucket", F.explode(F.array_distinct(F.array("c0", "c1"))).alias("b"))
-    pairs = buckets.join(centres, "bucket").where(F.col("set") != F.col("b")).select(F.col("set").alias("a"), "b").distinct()
     side = {x: sets.select(F.col("set").alias(x), F.col("n").alias(f"n{x}"), F.col("registers").alias(f"r{x}")) for x in "ab"}
     near_size = F.least("na", "nb") >= F.lit(least) * F.greatest("na", "nb")
     both = pairs.join(side["a"], "a").join(side["b"], "b").where(near_size)
@@ -190,13 +221,11 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     # Equal sets are one class; its smallest doc_id stands for it.
     sets = rows.where("n > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("registers").alias("registers"))
     sets = staged(sets, "near-classes")
-    open_pairs = staged(_likely_pairs(sets, percent / 100), "near-pairs")
-
-    if not open_pairs.isEmpty():
-        parts = _linked(docs, sets, open_pairs, size, percent)
-        sets = sets.join(parts.withColumnRenamed("node", "set"), "set", "left")
-    else:
+    parts = _parts(docs, sets, size, percent)
+    if parts is None:
         sets = sets.withColumn("component", F.lit(None).cast(KEY))
+    else:
+        sets = sets.join(parts.withColumnRenamed("node", "set"), "set", "left")
     sets = sets.select("set", "doc_id", F.coalesce("component", "set").alias("component"))
     least = sets.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     found = rows.join(sets.join(least, "component").select("set", "component_id"), "set", "left")
@@ -205,8 +234,24 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Components of the sets that confirmed pairs link."""
+def _parts(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame | None:
+    """Components of the sets that have links; None if no set has."""
+    buckets = staged(_buckets(sets), "near-buckets")
+    pairs, links, parts, compared, centres = _first_pairs(buckets), None, None, 2, CENTRES
+    while True:
+        likely = staged(_likely(pairs, sets, percent / 100), "near-pairs")
+        if not likely.isEmpty():
+            found = _links(docs, sets, likely, size, percent)
+            links = found if links is None else links.unionByName(found)
+            parts = _components(links)
+        still_open = staged(_open_buckets(buckets, parts, compared), "near-open")
+        if still_open.isEmpty():
+            return parts
+        pairs, compared, centres = _further_pairs(still_open, centres), centres, centres * GROWTH
+
+
+def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Confirmed pairs a, b, enough of them to link all sets that the alike ones of ``pairs`` link."""
     members = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "doc_id"), "set")
     members = members.select(F.col("doc_id").alias("_id")).distinct()
     full = staged(_full_sets(docs.join(members, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi"), size), "near-sets")
@@ -217,13 +262,11 @@ def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, perce
         ranked = staged(pairs.withColumn("place", F.row_number().over(first)), "near-round")
         found = staged(_confirmed(ranked.where(F.col("place") <= most), full, percent), "near-links")
         links = found if links is None else links.unionByName(found)
-        if most == ROUNDS[-1]:
-            break
         stars = _stars(links)
         apart = ranked.where(F.col("place") > most).drop("place")
         for x in "ab":
             apart = apart.join(stars.select(F.col("node").alias(x), F.col("star").alias(f"s{x}")), x, "left")
         pairs = staged(apart.where(F.coalesce("sa", "a") != F.coalesce("sb", "b")).drop("sa", "sb"), "near-pairs")
         if pairs.isEmpty():
-            break
-    return _components(links)
+            return links
+    return links.unionByName(staged(_confirmed(pairs, full, percent), "near-links"))

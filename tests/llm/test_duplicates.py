@@ -66,6 +66,16 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert any(root(i) != i for i in sets)
 
 
+def test_copies_linked_through_one_original_only(spark):
+    original = [f"w{i}" for i in range(300)]
+    rows = [(100, " ".join(original))]
+    for i in range(60):  # each copy has 25 words of its own: like the original, but not like most other copies
+        at = i * 37 % 270
+        rows.append((i, " ".join(original[:at] + [f"c{i}x{j}" for j in range(25)] + original[at + 25:])))
+    found = near.link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0} and len(found) == 61
+
+
 def test_repeated_and_null_ids(odd_docs):
     cut = passages.drop_repeated_passages(odd_docs).collect()
     # The NULL id comes first, so its text stays whole and both copies of document 1 lose theirs.
