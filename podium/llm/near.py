@@ -127,24 +127,33 @@ def _buckets(sets: DataFrame) -> DataFrame:
     return sets.select("set", "registers").mapInArrow(bands, f"set {KEY}, bucket long")
 
 
+def _shared(buckets: DataFrame) -> DataFrame:
+    """Buckets of several sets, with their member count and each set's ``weight``: the members it meets over all its buckets."""
+    sizes = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
+    shared = staged(buckets.join(sizes, "bucket"), "near-shared")
+    return staged(shared.join(shared.groupBy("set").agg(F.sum("members").alias("weight")), "set"), "near-weights")
+
+
 def _first_pairs(buckets: DataFrame) -> DataFrame:
-    """Each set with two of its bucket."""
-    # One centre is drawn alike in all buckets, so that a family meets in few centres; the other differs, to reach all its members.
-    draws = [F.xxhash64("set"), F.xxhash64("bucket", "set")]
-    drawn = [F.min(F.struct(draw.alias("draw"), "set"))["set"].alias(f"c{i}") for i, draw in enumerate(draws)]
-    centres = buckets.groupBy("bucket").agg(*drawn, F.count(F.lit(1)).alias("members")).where("members > 1")
-    centres = centres.select("bucket", F.explode(F.array_distinct(F.array("c0", "c1"))).alias("b"))
-    return buckets.join(centres, "bucket").where(F.col("set") != F.col("b")).select(F.col("set").alias("a"), "b").distinct()
+    """Each set with two of its bucket, and the weight of the latter."""
+    # The heaviest member is the one that most others resemble, such as the original of many edits; the other is drawn, to reach the rest.
+    draws = [-F.col("weight"), F.xxhash64("bucket", "set")]
+    drawn = [F.min(F.struct(draw.alias("draw"), "set", "weight")).alias(f"c{i}") for i, draw in enumerate(draws)]
+    centres = buckets.groupBy("bucket").agg(*drawn)
+    both = F.array_distinct(F.array(*(F.struct(F.col(c)["set"].alias("set"), F.col(c)["weight"].alias("weight")) for c in ("c0", "c1"))))
+    centres = centres.select("bucket", F.explode(both).alias("c")).select("bucket", F.col("c.set").alias("b"), F.col("c.weight").alias("weight"))
+    return buckets.select("bucket", F.col("set").alias("a")).join(centres, "bucket").where(F.col("a") != F.col("b")).select("a", "b", "weight").distinct()
 
 
 def _open_buckets(buckets: DataFrame, parts: DataFrame | None, compared: int) -> DataFrame:
     """Members of the buckets that span several components and have more members than were ``compared`` with all others."""
+    placed = buckets.where(F.col("members") > compared)
     if parts is None:
-        placed = buckets.withColumn("component", F.col("set"))
+        placed = placed.withColumn("component", F.col("set"))
     else:
-        placed = buckets.join(parts.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
-    spread = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(spread.where((F.col("members") > compared) & (F.col("low") != F.col("high"))).select("bucket", "members"), "bucket")
+        placed = placed.join(parts.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    spread = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(spread.where(F.col("low") != F.col("high")).select("bucket"), "bucket")
 
 
 def _further_pairs(members: DataFrame, centres: int) -> DataFrame:
@@ -152,7 +161,7 @@ def _further_pairs(members: DataFrame, centres: int) -> DataFrame:
     draw = F.pmod(F.xxhash64("set", "bucket"), F.lit(1 << 30)) / (1 << 30)
     drawn = members.where(draw * F.col("members") < centres).select("bucket", F.col("set").alias("c"), F.col("component").alias("other"))
     met = members.join(drawn, "bucket").where(F.col("component") != F.col("other"))
-    return met.select(F.greatest("set", "c").alias("a"), F.least("set", "c").alias("b")).distinct()
+    return met.select(F.greatest("set", "c").alias("a"), F.least("set", "c").alias("b"), F.lit(0).cast("long").alias("weight")).distinct()
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -164,12 +173,12 @@ def _likely(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
                 a, b = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(-1, REGISTERS) for c in ("ra", "rb"))
                 like = estimated(a, b, batch["na"].to_numpy(), batch["nb"].to_numpy())
                 keep = pa.array(like >= least - 4 * np.sqrt(least * (1 - least) / REGISTERS))
-                yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], batch["na"], batch["nb"], pa.array(like)], ["a", "b", "na", "nb", "like"]).filter(keep)
+                yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], batch["na"], batch["nb"], batch["weight"], pa.array(like)], ["a", "b", "na", "nb", "weight", "like"]).filter(keep)
 
     side = {x: sets.select(F.col("set").alias(x), F.col("n").alias(f"n{x}"), F.col("registers").alias(f"r{x}")) for x in "ab"}
     near_size = F.least("na", "nb") >= F.lit(least) * F.greatest("na", "nb")
     both = pairs.join(side["a"], "a").join(side["b"], "b").where(near_size)
-    return both.mapInArrow(estimate, f"a {KEY}, b {KEY}, na long, nb long, like double")
+    return both.mapInArrow(estimate, f"a {KEY}, b {KEY}, na long, nb long, weight long, like double")
 
 
 def _full_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -236,7 +245,7 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
 
 def _parts(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Components of the sets that have links; None if no set has."""
-    buckets = staged(_buckets(sets), "near-buckets")
+    buckets = _shared(staged(_buckets(sets), "near-buckets"))
     pairs, links, parts, compared, centres = _first_pairs(buckets), None, None, 2, CENTRES
     while True:
         likely = staged(_likely(pairs, sets, percent / 100), "near-pairs")
@@ -256,7 +265,7 @@ def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percen
     members = members.select(F.col("doc_id").alias("_id")).distinct()
     full = staged(_full_sets(docs.join(members, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi"), size), "near-sets")
     # Of the pairs that look alike enough, those with the centre that a whole family shares come first.
-    first = Window.partitionBy("a").orderBy((F.col("like") >= percent / 100).desc(), F.xxhash64("b"), "b")
+    first = Window.partitionBy("a").orderBy((F.col("like") >= percent / 100).desc(), F.col("weight").desc(), F.xxhash64("b"), "b")
     links = None
     for most in ROUNDS:
         ranked = staged(pairs.withColumn("place", F.row_number().over(first)), "near-round")
