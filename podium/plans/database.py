@@ -11,7 +11,7 @@ from podium.plans.lake import silver_tables
 from podium.plans.tables import bio_db
 from podium.session import run_dir
 from podium.sources.jdbc import range_index
-from podium.sources.tables import write_zone
+from podium.sources.tables import read_zone, write_zone
 from podium.zones import Zones
 
 
@@ -44,14 +44,11 @@ def measure_check(table: DataFrame) -> DataFrame:
 def validate_bio_db_measures(spark: SparkSession, root: str) -> DataFrame:
     """Passing rows to silver, failing rows with their reason to quarantine."""
     zones = Zones(run_dir(spark, "validate-bio-db"))
-    checked = measure_check(bio_db(spark, root)).persist()
-    try:
-        write_zone(checked.where(F.col("reason").isNull()).drop("reason"), zones.silver("athlete_bio_db"))
-        write_zone(checked.where(F.col("reason").isNotNull()), zones.quarantine("athlete_bio_db"))
-    finally:
-        checked.unpersist()
-    passed = spark.read.parquet(zones.silver("athlete_bio_db")).withColumn("reason", F.lit(None).cast("string"))
-    return passed.unionByName(spark.read.parquet(zones.quarantine("athlete_bio_db")))
+    checked = measure_check(bio_db(spark, root))
+    write_zone(checked.where(F.col("reason").isNull()).drop("reason"), zones.silver("athlete_bio_db"))
+    write_zone(checked.where(F.col("reason").isNotNull()), zones.quarantine("athlete_bio_db"))
+    passed = read_zone(spark, zones.silver("athlete_bio_db")).withColumn("reason", F.lit(None).cast("string"))
+    return passed.unionByName(read_zone(spark, zones.quarantine("athlete_bio_db")))
 
 
 def gold_avg_stats_db_bio(spark: SparkSession, root: str) -> DataFrame:
@@ -64,4 +61,4 @@ def gold_avg_stats_db_bio(spark: SparkSession, root: str) -> DataFrame:
     dims = silver(bio_db(spark, root)).withColumn("athlete_id", F.col("athlete_id").cast("string"))
     path = Zones(run_dir(spark, "gold-db")).gold("avg_stats")
     write_zone(average_by(results, dims, reader=lambda c: c), path)
-    return spark.read.parquet(path)
+    return read_zone(spark, path)

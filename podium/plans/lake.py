@@ -26,7 +26,7 @@ from podium.plans.tables import (
     bronze_results,
 )
 from podium.session import run_dir
-from podium.sources.tables import write_zone
+from podium.sources.tables import read_zone, write_zone
 from podium.zones import Zones
 
 
@@ -35,7 +35,7 @@ from podium.zones import Zones
 def bronze_to_silver(spark: SparkSession, bronze: DataFrame, path: str, exclude: Iterable[str] = (), null_token: str | None = "None") -> DataFrame:
     """Clean and de-duplicate one bronze table and write it to ``path``."""
     write_zone(silver(bronze, null_token, exclude), path)
-    return spark.read.parquet(path)
+    return read_zone(spark, path)
 
 
 def silver_to_gold(spark: SparkSession, results: DataFrame, bio: DataFrame, path: str, **options) -> DataFrame:
@@ -45,7 +45,7 @@ def silver_to_gold(spark: SparkSession, results: DataFrame, bio: DataFrame, path
     cast rejects is skipped.
     """
     write_zone(average_by(results, bio, **options), path)
-    return spark.read.parquet(path)
+    return read_zone(spark, path)
 
 
 def silver_tables(spark: SparkSession, root: str, null_token: str | None = "None", bio_exclude: Iterable[str] = ()) -> tuple[DataFrame, DataFrame]:
@@ -55,8 +55,8 @@ def silver_tables(spark: SparkSession, root: str, null_token: str | None = "None
     return results, bio
 
 
-def _gold_zone(spark: SparkSession, name: str) -> Zones:
-    return Zones(run_dir(spark, name))
+def _gold_zone(spark: SparkSession, name: str, lake: str | None = None) -> Zones:
+    return Zones(lake or run_dir(spark, name))
 
 
 # ------------------------------------------------------------ silver tables
@@ -86,15 +86,15 @@ def distinct_rows_results_raw(spark: SparkSession, root: str) -> DataFrame:
     return bronze_results(spark, root).dropDuplicates()
 
 
-def bronze_to_silver_bio(spark: SparkSession, root: str) -> DataFrame:
+def bronze_to_silver_bio(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Silver athlete_bio, written to the silver zone."""
-    zones = _gold_zone(spark, "silver-bio")
+    zones = _gold_zone(spark, "silver-bio", lake)
     return bronze_to_silver(spark, bronze_bio(spark, root), zones.silver(BIO))
 
 
-def bronze_to_silver_results(spark: SparkSession, root: str) -> DataFrame:
+def bronze_to_silver_results(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Silver athlete_event_results, written to the silver zone."""
-    zones = _gold_zone(spark, "silver-results")
+    zones = _gold_zone(spark, "silver-results", lake)
     return bronze_to_silver(spark, bronze_results(spark, root), zones.silver(RESULTS))
 
 
@@ -119,7 +119,7 @@ def silver_documents_text(spark: SparkSession, root: str) -> DataFrame:
 
 def preview_silver_bio(spark: SparkSession, root: str) -> DataFrame:
     """Print the first 20 rows of silver bio, long cells cut, as each lake step does."""
-    bio = silver(bronze_bio(spark, root))
+    bio = bronze_to_silver(spark, bronze_bio(spark, root), _gold_zone(spark, "silver-preview").silver(BIO))
     preview = bio.limit(20).select(*[truncate_cell(F.col(c)).alias(c) for c in bio.columns])
     preview.show(20, truncate=False)
     return preview
@@ -127,10 +127,10 @@ def preview_silver_bio(spark: SparkSession, root: str) -> DataFrame:
 
 # -------------------------------------------------------------- gold tables
 
-def silver_to_gold_avg_stats(spark: SparkSession, root: str) -> DataFrame:
+def silver_to_gold_avg_stats(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Gold averages of height and weight per sport, medal, sex and country code."""
     results, bio = silver_tables(spark, root)
-    zones = _gold_zone(spark, "gold")
+    zones = _gold_zone(spark, "gold", lake)
     return silver_to_gold(spark, results, bio, zones.gold(GOLD_TABLE))
 
 
@@ -148,7 +148,7 @@ def gold_avg_stats_by_sport_folders(spark: SparkSession, root: str) -> DataFrame
     gold = average_by(results, bio).withColumn("sport_folder", F.col("sport"))
     # One shuffle on sport so each sport folder gets one file per writer task.
     write_zone(gold.repartition("sport_folder"), path, partition_by=("sport_folder",))
-    return spark.read.parquet(path).select("sport", "medal", "sex", "country_noc", "avg_height", "avg_weight", "timestamp")
+    return read_zone(spark, path).select("sport", "medal", "sex", "country_noc", "avg_height", "avg_weight", "timestamp")
 
 
 def gold_avg_stats_null_keys_apart(spark: SparkSession, root: str) -> DataFrame:
@@ -230,7 +230,7 @@ def enrich_results_with_bio(spark: SparkSession, root: str) -> DataFrame:
     results, bio = silver_tables(spark, root)
     path = _gold_zone(spark, "enriched").silver("athlete_event_results_enriched")
     write_zone(pair_join(results, bio), path)
-    return spark.read.parquet(path)
+    return read_zone(spark, path)
 
 
 # ------------------------------------------------------------- join audits
@@ -290,18 +290,16 @@ def country_code_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_row_accounting(spark: SparkSession, root: str) -> DataFrame:
     """Per bronze table: rows, raw distinct rows, silver rows, rows merged by cleaning."""
-    from functools import reduce
-
     parts = []
     for name, df in ((BIO, bronze_bio(spark, root)), (RESULTS, bronze_results(spark, root))):
-        counts = [
-            df.select(F.count(F.lit(1)).alias("n")).select(F.lit(1).alias("_k"), F.col("n").alias("bronze_rows")),
-            df.dropDuplicates().select(F.count(F.lit(1)).alias("n")).select(F.lit(1).alias("_k"), F.col("n").alias("raw_distinct_rows")),
-            silver(df).select(F.count(F.lit(1)).alias("n")).select(F.lit(1).alias("_k"), F.col("n").alias("silver_rows")),
-        ]
-        one = reduce(lambda a, b: a.join(F.broadcast(b), "_k"), counts)
-        parts.append(one.select(F.lit(name).alias("table_name"), "bronze_rows", "raw_distinct_rows", "silver_rows",
-                                (F.col("raw_distinct_rows") - F.col("silver_rows")).alias("merged_by_cleaning")))
+        # One scan: rows per raw row, then per cleaned row, then totals.
+        raw = clean_columns(df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows")))
+        cleaned = raw.groupBy(*df.columns).agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_raw"))
+        total = cleaned.agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).alias("bronze_rows"), F.coalesce(F.sum("_raw"), F.lit(0)).alias("raw_distinct_rows"),
+            F.count(F.lit(1)).alias("silver_rows"),
+        )
+        parts.append(total.select(F.lit(name).alias("table_name"), "*", (F.col("raw_distinct_rows") - F.col("silver_rows")).alias("merged_by_cleaning")))
     return parts[0].unionByName(parts[1])
 
 

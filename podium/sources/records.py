@@ -1,7 +1,7 @@
 """Landed CSV read as whole records: quoted cells may span lines.
 
 A record ends at a line end outside quotes. For each physical line a
-small vectorised helper works out where the quote state ends for either
+regular expression works out where the quote state ends for either
 start state; window sums per file then compose those steps to give each
 line's start state, without a sequential pass on the driver. Lines are
 grouped into records (small groups: one record's lines) and each record
@@ -12,104 +12,32 @@ outer quotes; inside, both "" and \\" stand for one double quote.
 
 from __future__ import annotations
 
-import functools
-import sys
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-
-
-def _scan_quoted(s: str, i: int) -> tuple[int, list[str], bool]:
-    """From inside a quoted cell at ``i``: (position after it, its text, closed?)."""
-    buf: list[str] = []
-    n = len(s)
-    while i < n:
-        c = s[i]
-        if c == "\\" and i + 1 < n and s[i + 1] == '"':
-            buf.append('"')
-            i += 2
-        elif c == '"':
-            if i + 1 < n and s[i + 1] == '"':
-                buf.append('"')
-                i += 2
-            else:
-                return i + 1, buf, True
-        else:
-            buf.append(c)
-            i += 1
-    return n, buf, False
-
-
-def ends_in_quote(line: str, start_in_quote: bool) -> bool:
-    """Whether a line leaves a quoted cell open, given the state it starts in."""
-    i, n = 0, len(line)
-    if start_in_quote:
-        i, _, closed = _scan_quoted(line, 0)
-        if not closed:
-            return True
-        j = line.find(",", i)
-        if j < 0:
-            return False
-        i = j + 1
-    while True:
-        if i < n and line[i] == '"':
-            i, _, closed = _scan_quoted(line, i + 1)
-            if not closed:
-                return True
-        j = line.find(",", i)
-        if j < 0:
-            return False
-        i = j + 1
-
-
-def split_record(record: str) -> list[str | None]:
-    """Cells of one record; empty and "" cells are None."""
-    cells: list[str | None] = []
-    i, n = 0, len(record)
-    while True:
-        if i < n and record[i] == '"':
-            i, buf, _ = _scan_quoted(record, i + 1)
-            j = record.find(",", i)
-            j = n if j < 0 else j
-            buf.append(record[i:j])
-            text = "".join(buf)
-        else:
-            j = record.find(",", i)
-            j = n if j < 0 else j
-            text = record[i:j]
-        cells.append(text if text != "" else None)
-        i = j
-        if i >= n:
-            return cells
-        i += 1
-
-
-def _quote_steps(lines: pd.Series) -> pd.DataFrame:
-    """Per line: does it end inside quotes when started outside / inside them."""
-    return pd.DataFrame({
-        "if_out": [ends_in_quote(s, False) for s in lines],
-        "if_in": [ends_in_quote(s, True) for s in lines],
-    })
-
-
-def _record_cells(records: pd.Series) -> pd.Series:
-    return pd.Series([split_record(r) for r in records])
-
-
-@functools.cache
-def _udfs():
-    # Ship this module's helpers inside the pickled UDFs, so Python workers
-    # need not have the package installed.
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    return (
-        pandas_udf(_quote_steps, "struct<if_out:boolean,if_in:boolean>"),
-        pandas_udf(_record_cells, "array<string>"),
-    )
+
+
+# The inside of a quoted cell: anything up to a double quote that is neither doubled nor after a backslash.
+INSIDE = r'[^"\\]*+(?:(?:\\"?+|"")[^"\\]*+)*+'
+
+
+def ends_in_quote(line: Column) -> Column:
+    """Whether a line that starts outside quotes leaves a quoted cell open."""
+    return F.regexp_replace(line, f'(^|,)"{INSIDE}"[^,]*+', "$1").rlike('(^|,)"')
+
+
+def record_cells(record: Column) -> Column:
+    """Cells of one record as an array; empty and "" cells are NULL."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f',("{INSIDE}(?:"[^,]*+)?+|[^,]*+)'), 1)
+
+    def value(cell: Column) -> Column:
+        inside = F.regexp_extract(cell, f'^"({INSIDE})', 1)
+        after = F.regexp_extract(cell, f'^"{INSIDE}"([^,]*+)', 1)
+        text = F.when(cell.startswith('"'), F.concat(F.regexp_replace(inside, r'\\"|""', '"'), after)).otherwise(cell)
+        return F.nullif(text, F.lit(""))
+
+    return F.transform(cells, value)
 
 
 CHUNK_LINES = 100_000
@@ -123,8 +51,10 @@ def records_of_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
     ``chunk_lines`` lines, and a window per file over the chunk summaries,
     so no task holds more than a chunk however large a file is.
     """
-    out_, in_ = F.col("q.if_out"), F.col("q.if_in")
-    step = lines.select("file_name", "line_no", "line", _udfs()[0](F.col("line")).alias("q")).select(
+    # A line that starts inside quotes reads like one with the opening quote in front.
+    ends = lines.select("file_name", "line_no", "line", ends_in_quote(F.col("line")).alias("if_out"), ends_in_quote(F.concat(F.lit('"'), "line")).alias("if_in"))
+    out_, in_ = F.col("if_out"), F.col("if_in")
+    step = ends.select(
         "file_name", "line_no", "line",
         F.floor(F.col("line_no") / chunk_lines).alias("chunk"),
         (out_ == in_).alias("fixes"),      # the line fixes the state whatever came before
@@ -174,5 +104,5 @@ def records_of_lines(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
 def parse_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Whole records after the header parsed into text columns named ``columns``."""
     recs = records_of_lines(lines).where(F.col("first_line_no") > 1)
-    cells = recs.select(_udfs()[1](F.col("record")).alias("c"))
+    cells = recs.select(record_cells(F.col("record")).alias("c"))
     return cells.select(*[F.get(F.col("c"), i).alias(name) for i, name in enumerate(columns)])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +18,43 @@ def read_table(spark: SparkSession, root: str, name: str, suffix: str = ".parque
     return spark.read.parquet(table_path(root, name, suffix))
 
 
-def write_zone(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as Parquet to ``path``, replacing what was there.
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ``path`` ended well: its commit marker is there."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
-    An empty result still writes its schema. ``partition_by`` gives one
-    sub-folder per value so readers of one value scan only its files.
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the versions in a zone folder, complete or not, oldest first."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return sorted(n for n in names if n.startswith("version-"))
+
+
+def write_zone(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as the newest version of the zone folder ``path`` and give that version's folder.
+
+    Readers (:func:`read_zone`) see it once it is complete; if the write
+    fails, they go on with the version before. Older versions stay until
+    their owner removes them. An empty result still writes its schema.
+    ``partition_by`` gives one sub-folder per value so readers of one value
+    scan only its files.
     """
-    writer = df.write.mode("overwrite")
+    before = _versions(df.sparkSession, path)
+    number = int(before[-1].split("-")[1]) + 1 if before else 1
+    version = f"{path}/version-{number:08d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(version)
+    return version
+
+
+def read_zone(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a zone folder, or the folder itself if it has no versions."""
+    complete = (f"{path}/{v}" for v in reversed(_versions(spark, path)) if is_complete(spark, f"{path}/{v}"))
+    return spark.read.parquet(next(complete, path))
 
 
 def append_zone(df: DataFrame, path: str) -> None:

@@ -1,27 +1,13 @@
-"""File-stream landing: new CSV files in a landing folder appended to bronze, each file once."""
+"""File-stream landing: new CSV files in a landing folder added to bronze, each file once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from podium.streaming.runner import append_files
-
-
-def landing_stream(spark: SparkSession, folder: str, columns: Sequence[str], max_files_per_trigger: int | None = None) -> DataFrame:
-    """CSV files appearing in ``folder`` as a stream of text rows.
-
-    The column list is fixed and each file's header line is skipped; the
-    cell rules are those of the batch landing step. ``source_file`` is the
-    file's name with its folder, e.g. ``athlete_bio/drop_00001.csv``.
-    """
-    reader = spark.readStream.option("header", "true").schema(", ".join(f"`{c}` string" for c in columns))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    rows = reader.csv(folder)
-    return rows.select(*columns, F.substring_index(F.col("_metadata.file_path"), "/", -2).alias("source_file"))
+from podium.sources.landing import numbered_lines, parse_lines, placed_text
+from podium.streaming.runner import batch_writer, read_batches, run_foreach
 
 
 def stream_landing_to_bronze(
@@ -33,13 +19,23 @@ def stream_landing_to_bronze(
     keep_source: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Append the rows of newly landed files to bronze Parquet, each file once.
+    """Add the rows of newly landed files to bronze Parquet, each file once.
 
-    The stream's checkpoint records the files already taken, so a restart
-    takes no file twice and skips none.
+    Lines are read as in the batch landing step: each file's first line is
+    its header, every other line one row, blank ones too. ``source_file`` is
+    the file's name with its folder, e.g. ``athlete_bio/drop_00001.csv``. The
+    checkpoint records the files already taken, and a batch repeated after a
+    stop replaces its own folder, so a restart takes no file twice.
     """
-    stream = landing_stream(spark, folder, columns, max_files_per_trigger)
-    if not keep_source:
-        stream = stream.drop("source_file")
-    append_files(stream, bronze_path, checkpoint)
-    return spark.read.parquet(bronze_path)
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    write_batch = batch_writer(bronze_path)
+    kept = [*columns, "source_file"] if keep_source else list(columns)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = parse_lines(numbered_lines(batch), columns, keep=("file_name",))
+        write_batch(rows.withColumnRenamed("file_name", "source_file").select(*kept), batch_id)
+
+    run_foreach(placed_text(reader.text(folder)), land, checkpoint)
+    return read_batches(spark, bronze_path, ", ".join(f"`{c}` string" for c in kept))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from podium.functions.messages import event_time, parse_result_messages
 from podium.functions.parsing import medal, seconds_between, whole_seconds_between
 from podium.session import run_dir
+from podium.sources.tables import read_zone
 from podium.streaming.runner import (
     append_files,
     batch_writer,
@@ -147,7 +148,7 @@ def stream_messages_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     """The topic archived into a bronze message table, every message once."""
     out, ck = _run(spark, "messages-bronze")
     archive_messages(table_messages(spark, root), out, ck)
-    return spark.read.parquet(out)
+    return read_zone(spark, out)
 
 
 def stream_restart_after_stop(spark: SparkSession, root: str) -> DataFrame:
@@ -155,7 +156,7 @@ def stream_restart_after_stop(spark: SparkSession, root: str) -> DataFrame:
     out, ck = _run(spark, "messages-restart")
     for _ in range(2):
         archive_messages(table_messages(spark, root), out, ck)
-    return spark.read.parquet(out)
+    return read_zone(spark, out)
 
 
 def stream_invalid_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +170,7 @@ def stream_distinct_results(spark: SparkSession, root: str) -> DataFrame:
     """Distinct parsed results, redeliveries counted once."""
     out, ck = _run(spark, "messages-distinct")
     distinct_results(table_messages(spark, root), out, ck)
-    return spark.read.parquet(out)
+    return read_zone(spark, out)
 
 
 def stream_enrich_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -179,39 +180,39 @@ def stream_enrich_messages(spark: SparkSession, root: str) -> DataFrame:
 
     out, ck = _run(spark, "messages-enriched")
     enrich_messages(table_messages(spark, root), silver(bronze_bio(spark, root)), out, ck)
-    return spark.read.parquet(out)
+    return read_zone(spark, out)
 
 
 def stream_windowed_medal_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly event-time medal message counts with two hours of lateness admitted."""
     out, ck = _run(spark, "messages-windows")
     windowed_medal_counts(table_messages(spark, root), out, ck)
-    return spark.read.parquet(out)
+    return read_zone(spark, out)
 
 
 def stream_late_messages(spark: SparkSession, root: str) -> DataFrame:
     """Messages more than an hour late, quarantined."""
     out, ck = _run(spark, "messages-late")
     late_messages(table_messages(spark, root), out, ck)
-    return spark.read.parquet(out)
+    return read_zone(spark, out)
 
 
 def stream_medal_totals_by_sport(spark: SparkSession, root: str) -> DataFrame:
     """Medal totals per sport, redeliveries once."""
     out, ck = _run(spark, "messages-totals")
     medal_totals(table_messages(spark, root), out, ck)
-    return spark.read.parquet(out)
+    return read_zone(spark, out)
 
 
 def stream_partition_progress(spark: SparkSession, root: str) -> DataFrame:
     """Read progress and lateness per topic partition."""
     out, ck = _run(spark, "messages-progress")
     partition_progress(table_messages(spark, root), out, ck)
-    return spark.read.parquet(out)
+    return read_zone(spark, out)
 
 
 def stream_event_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Lag quantiles per broker-time hour."""
     out, ck = _run(spark, "messages-lag")
     event_lag_quantiles(table_messages(spark, root), out, ck)
-    return spark.read.parquet(out)
+    return read_zone(spark, out)

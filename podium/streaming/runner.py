@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from podium.functions.messages import MESSAGE_COLUMNS
+from podium.sources.tables import write_zone
 
 
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
@@ -75,10 +76,10 @@ def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int],
 
 
 def snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer that replaces ``path`` with the batch's complete result."""
+    """foreachBatch writer that makes the batch's complete result the newest version of the zone ``path``."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(path)
+        write_zone(df, path)
 
     return write
 

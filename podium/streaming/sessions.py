@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.session import run_dir
+from podium.sources.tables import read_zone
 from podium.streaming.runner import run_foreach, snapshot_writer, table_messages
 
 #: A message just 30 minutes after the last still belongs to its session, so the window is a microsecond longer.
@@ -39,4 +40,4 @@ def stream_athlete_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Activity sessions per athlete, 30 minutes of silence apart, by event time."""
     base = run_dir(spark, "sessions")
     run_sessions(table_messages(spark, root), f"{base}/sessions", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/sessions")
+    return read_zone(spark, f"{base}/sessions")

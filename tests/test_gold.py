@@ -108,11 +108,11 @@ def test_weighted_quantiles_match_sorted_positions(spark):
 
 def test_sport_folders_keep_every_sport_text(spark):
     from podium.session import run_dir
-    from podium.sources.tables import write_zone
+    from podium.sources.tables import read_zone, write_zone
 
     df = spark.createDataFrame([("", 1.0), ("1500", 2.0), ("A, b.'\"", 3.0), ("None", 4.0)], "sport string, v double")
     path = run_dir(spark, "test-folders")
     write_zone(df.withColumn("sport_folder", F.col("sport")), path, partition_by=("sport_folder",))
-    back = spark.read.parquet(path)
+    back = read_zone(spark, path)
     assert sorted((r.sport, r.v) for r in back.select("sport", "v").collect()) == sorted((r.sport, r.v) for r in df.collect())
     assert back.where(F.col("sport_folder") == "1500").select("sport").first()[0] == "1500"

@@ -1,10 +1,14 @@
 """Landed CSV: per-line cells, header checks, whole records, upsert."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from podium.plans.landing import schema_check, upsert
-from podium.sources.landing import cell_count, parse_lines
-from podium.sources.records import parse_records, split_record
+from podium.session import run_dir
+from podium.sources.landing import cell_count, parse_lines, read_landing_files
+from podium.sources.records import parse_records
+from podium.sources.tables import read_zone, write_zone
+from podium.streaming.landing import stream_landing_to_bronze
 
 HEADER = "athlete_id,name,height,note"
 LINES = [
@@ -54,6 +58,42 @@ def test_schema_check(spark):
     assert got["a/2.csv"] == (False, ["weight"], ["extra"])
 
 
+def _scan_quoted(s, i):
+    buf = []
+    while i < len(s):
+        if s[i : i + 2] in ('\\"', '""'):
+            buf.append('"')
+            i += 2
+        elif s[i] == '"':
+            return i + 1, buf, True
+        else:
+            buf.append(s[i])
+            i += 1
+    return i, buf, False
+
+
+def split_record(record: str) -> list[str | None]:
+    """Cells of one record; empty and "" cells are None."""
+    cells: list[str | None] = []
+    i, n = 0, len(record)
+    while True:
+        if i < n and record[i] == '"':
+            i, buf, _ = _scan_quoted(record, i + 1)
+            j = record.find(",", i)
+            j = n if j < 0 else j
+            buf.append(record[i:j])
+            text = "".join(buf)
+        else:
+            j = record.find(",", i)
+            j = n if j < 0 else j
+            text = record[i:j]
+        cells.append(text if text != "" else None)
+        i = j
+        if i >= n:
+            return cells
+        i += 1
+
+
 def _brute_records(text):
     """Whole-file reading, character by character."""
     records, cur, inq, i = [], [], False, 0
@@ -118,3 +158,45 @@ def test_upsert_by_id(spark):
     once = upsert(target, landed)
     assert sorted(tuple(r) for r in once.collect()) == [("1", "new"), ("2", "keep"), ("3", "added"), ("None", "t")]
     assert sorted(tuple(r) for r in upsert(once, landed).collect()) == sorted(tuple(r) for r in once.collect())
+
+
+def test_escapes_count_inside_quotes_only(spark):
+    lines = ['1,a\\"b,"x, ""y"" \\" \\z"tail,c', '2,"",,"""only"""', '3,"ends with \\\\",b,c', '4,"a,""b","c\\"",d,"",e', '5,a "b", c,d']
+    got = [list(r) for r in parse_records(_lines(spark, lines), HEADER.split(",")).orderBy("athlete_id").collect()]
+    assert got == [(cells + [None] * 4)[:4] for cells in _brute_records("\n".join(lines) + "\n")]
+
+
+def test_files_land_alike_in_batch_and_stream(spark):
+    base = run_dir(spark, "test-csv")
+    columns = HEADER.split(",")
+    body = ["1,a,2,b", "", "2,c,3,d", "", '3,"e,f",4,g']
+    for i in range(2):
+        spark.createDataFrame([(x,) for x in [HEADER, *body]], "line string").coalesce(1).write.mode("append").text(f"{base}/landing/t")
+    lines = read_landing_files(spark, f"{base}/landing")
+    batch = parse_lines(lines, columns)
+    assert batch.count() == 10 and lines.where("line_no = 1").count() == 2 and lines.select("table_name").distinct().collect()[0][0] == "t"
+    for _ in range(2):
+        stream = stream_landing_to_bronze(spark, f"{base}/landing/t", f"{base}/bronze", f"{base}/ck", columns, False, 1)
+    assert sorted(map(str, stream.collect())) == sorted(map(str, batch.collect()))
+
+
+def test_large_files_are_numbered_by_split(spark):
+    base = run_dir(spark, "test-splits")
+    spark.range(5000).selectExpr("cast(id as string)").coalesce(1).write.text(f"{base}/t")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        lines = read_landing_files(spark, base).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [int(r.line) for r in lines] == list(range(5000)) and lines[0].line_no == 1 and len({r.line_no for r in lines}) == 5000
+
+
+def test_a_failed_write_leaves_the_zone_as_it_was(spark):
+    path = run_dir(spark, "test-zone")
+    write_zone(spark.range(3), path)
+    with pytest.raises(Exception):
+        write_zone(spark.range(9).select(F.when(F.col("id") > 5, F.raise_error(F.lit("stopped by the test"))).otherwise(F.col("id")).alias("id")), path)
+    assert read_zone(spark, path).count() == 3
+    write_zone(read_zone(spark, path).where("id > 0"), path)
+    assert read_zone(spark, path).count() == 2

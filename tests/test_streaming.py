@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.messages import is_json_object
 from podium.session import run_dir
+from podium.sources.tables import read_zone
 from podium.streaming.messages import archive_messages, distinct_results, quarantine_invalid
 from podium.streaming.runner import file_messages, read_batches, table_messages
 from podium.streaming.sessions import run_sessions
@@ -88,7 +89,7 @@ def test_sessions_do_not_depend_on_the_batches(spark):
             df = spark.createDataFrame(rows[part::parts], MESSAGE_SCHEMA.replace("timestamp", "string"))
             df.withColumn("kafka_ts", F.to_timestamp("kafka_ts")).coalesce(1).write.mode("append").parquet(f"{base}/{parts}/result_messages.parquet")
         run_sessions(file_messages(spark, f"{base}/{parts}/result_messages.parquet", max_files_per_trigger=1), f"{base}/out{parts}", f"{base}/ck{parts}")
-        got = spark.read.parquet(f"{base}/out{parts}").select(
+        got = read_zone(spark, f"{base}/out{parts}").select(
             "athlete_id", F.unix_micros("session_start") - start * 1000, F.unix_micros("session_end") - start * 1000 - GAP_MICROS, "messages", "sports"
         )
         found[parts] = sorted(map(tuple, got.collect()))
