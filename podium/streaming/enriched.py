@@ -2,9 +2,9 @@
 
 Parsed messages join silver bio on the athlete id text and height and
 weight are averaged per (sport, medal, sex, country_noc) over all
-messages so far. The bio side is first reduced per (id, sex, country
-code) to sums and counts, so the join emits one row per message and bio
-group rather than per bio row. After every trigger the complete result
+messages so far. The stream keeps message counts per (athlete, sport,
+medal); they join the bio side, reduced per (id, sex, country code) to sums
+and counts, at every trigger. After every trigger the complete result
 is sent as JSON messages to the result topic and appended, with the
 batch id and time, to the enriched averages table: a history of
 snapshots. A batch whose table folder is already committed is skipped,
@@ -13,13 +13,16 @@ so a replayed batch is not written again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.messages import to_message_frame
 from podium.functions.parsing import as_double
-from podium.session import run_dir
+from podium.session import run_dir, shared_dir
 from podium.sources.sinks import Sink, parquet_sink
+from podium.sources.tables import is_complete
 from podium.streaming.runner import run_foreach, table_messages
 
 KEYS = ("sport", "medal", "sex", "country_noc")
@@ -33,55 +36,54 @@ def reduced_bio(bio: DataFrame) -> DataFrame:
     )
 
 
-def enriched_averages(messages: DataFrame, dims: DataFrame) -> DataFrame:
-    """Streaming aggregate of the averages over message x bio pairs, no watermark.
-
-    ``dims`` is :func:`reduced_bio` of the silver bio, materialised once.
-    """
+def message_counts(messages: DataFrame) -> DataFrame:
+    """Streaming count of messages per (athlete, sport, medal), no watermark: all that the averages need of them."""
     from podium.streaming.messages import parsed_stream
 
     parsed = parsed_stream(messages).where(F.col("athlete_id").isNotNull())
-    joined = parsed.join(dims, F.col("athlete_id").cast("string") == F.col("_bio_id"))
-    sums = joined.groupBy(*KEYS).agg(
-        F.sum("_h_sum").alias("_h_sum"), F.sum("_h_read").alias("_h_read"),
-        F.sum("_w_sum").alias("_w_sum"), F.sum("_w_read").alias("_w_read"),
-    )
-    return sums.select(
+    return parsed.groupBy(F.col("athlete_id").cast("string").alias("_id"), "sport", "medal").agg(F.count(F.lit(1)).alias("_messages"))
+
+
+def enriched_averages(counts: DataFrame, dims: DataFrame) -> DataFrame:
+    """The averages over all pairs of a message and a bio row.
+
+    ``counts`` is a result of :func:`message_counts`, ``dims`` is
+    :func:`reduced_bio` of the silver bio. A much-reported athlete is a few
+    rows on either side.
+    """
+    joined = counts.join(dims, F.col("_id") == F.col("_bio_id"))
+    totals = [F.sum(F.col("_messages") * F.col(c)).alias(c) for c in ("_h_sum", "_h_read", "_w_sum", "_w_read")]
+    return joined.groupBy(*KEYS).agg(*totals).select(
         *KEYS,
         F.try_divide(F.col("_h_sum"), F.col("_h_read")).alias("avg_height"),
         F.try_divide(F.col("_w_sum"), F.col("_w_read")).alias("avg_weight"),
     )
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
-def publish_snapshots(messages: DataFrame, bio: DataFrame, table_path: str, topic: Sink, checkpoint: str) -> None:
-    """Run the enriched averages, sending and appending the full result after each trigger."""
-    from podium.session import shared_dir
+def publish_snapshots(messages: DataFrame, bio: DataFrame, table_path: str, topic: Callable[[int], Sink], checkpoint: str) -> None:
+    """Run the enriched averages, sending and appending the full result after each trigger.
 
+    ``topic`` gives the sink of a batch. If a stop falls between the two
+    writes, the batch is sent again: a sink that replaces its batch repeats
+    nothing, a broker topic then holds the batch twice.
+    """
     spark = messages.sparkSession
     shared_dir(spark)
     # The static side is computed once, not again on every trigger.
     dims = reduced_bio(bio).checkpoint()
 
-    def write(snapshot: DataFrame, batch_id: int) -> None:
+    def write(counts: DataFrame, batch_id: int) -> None:
         target = f"{table_path}/batch={batch_id}"
-        if _committed(spark, target):
+        if is_complete(spark, target):
             return
-        stamped = snapshot.withColumn("timestamp", F.current_timestamp()).persist()
+        stamped = enriched_averages(counts, dims).withColumn("timestamp", F.current_timestamp()).persist()
         try:
-            topic.write(to_message_frame(stamped))
+            topic(batch_id).write(to_message_frame(stamped))
             stamped.write.mode("overwrite").parquet(target)
         finally:
             stamped.unpersist()
 
-    run_foreach(enriched_averages(messages, dims), write, checkpoint, mode="complete")
+    run_foreach(message_counts(messages), write, checkpoint, mode="complete")
 
 
 def _run(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
@@ -90,7 +92,8 @@ def _run(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
 
     base = run_dir(spark, name)
     publish_snapshots(
-        table_messages(spark, root), silver(bronze_bio(spark, root)), f"{base}/table", parquet_sink(f"{base}/topic"), f"{base}/checkpoint"
+        table_messages(spark, root), silver(bronze_bio(spark, root)), f"{base}/table",
+        lambda batch: parquet_sink(f"{base}/topic/batch={batch}", "overwrite"), f"{base}/checkpoint",
     )
     return f"{base}/table", f"{base}/topic"
 
@@ -112,4 +115,4 @@ def enriched_snapshot_history(spark: SparkSession, root: str) -> DataFrame:
 def stream_enriched_avg_to_topic(spark: SparkSession, root: str) -> DataFrame:
     """The JSON messages the stream sent to the result topic."""
     _, topic = _run(spark, root, "enriched-topic")
-    return spark.read.parquet(topic)
+    return spark.read.parquet(topic).drop("batch")

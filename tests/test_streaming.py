@@ -3,13 +3,16 @@
 import random
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from podium.functions.messages import is_json_object
 from podium.session import run_dir
+from podium.sources.sinks import Sink
 from podium.sources.tables import read_zone
+from podium.streaming.enriched import publish_snapshots
 from podium.streaming.messages import archive_messages, distinct_results, quarantine_invalid
-from podium.streaming.runner import file_messages, read_batches, table_messages
+from podium.streaming.runner import batch_writer, file_messages, read_batches, run_foreach, table_messages
 from podium.streaming.sessions import run_sessions
 
 GAP_MICROS = 30 * 60 * 1_000_000
@@ -107,3 +110,53 @@ def test_only_one_complete_object_is_a_message(spark):
     bodies = ['{"athlete_id": 7}', ' {"a": [1, {"b": 2}]} ', '{"athlete_id": 7} trailing', '{"a": 1}{"b": 2}', "{'a': 1}", '{"a": 1},{"b": 2}', "[1]", "", None]
     found = spark.createDataFrame([(b,) for b in bodies], "value string").select(F.coalesce(is_json_object(F.col("value")), F.lit(False))).collect()
     assert [r[0] for r in found] == [True, True] + [False] * 7
+
+
+class _StoppedAfter(Sink):
+    """A sink that fails once its rows are written, as a stop before the next step would."""
+
+    def write(self, df):
+        super().write(df)
+        raise RuntimeError("stopped by the test")
+
+
+def test_a_stop_between_topic_and_table_repeats_nothing(spark):
+    base = run_dir(spark, "test-enriched")
+    _messages(spark, 40).write.parquet(f"{base}/result_messages.parquet")
+    bio = spark.createDataFrame(
+        [(str(100 + i), "Male", "AAA", str(170 + i), "60") for i in range(7)], "athlete_id string, sex string, country_noc string, height string, weight string"
+    )
+
+    def run(kind):
+        def topic(batch):
+            return kind("parquet", {"path": f"{base}/topic/batch={batch}"}, "overwrite")
+
+        publish_snapshots(table_messages(spark, base), bio, f"{base}/table", topic, f"{base}/ck")
+
+    with pytest.raises(Exception, match="stopped by the test"):
+        run(_StoppedAfter)
+    run(Sink)
+    run(Sink)
+    table = spark.read.parquet(f"{base}/table")
+    valid = [100 + i % 7 for i in range(40) if i % 11 and i % 3 == 0]
+    assert spark.read.parquet(f"{base}/topic").count() == table.count() == 3
+    assert abs(table.where("sport = 'S0'").first()["avg_height"] - (70 + sum(valid) / len(valid))) < 1e-9
+
+
+def test_a_stream_stopped_inside_a_batch_loses_and_repeats_nothing(spark):
+    base = run_dir(spark, "test-stop")
+    _messages(spark, 60).repartition(3).write.parquet(f"{base}/result_messages.parquet")
+    write = batch_writer(f"{base}/out")
+
+    def stream():
+        return file_messages(spark, f"{base}/result_messages.parquet", max_files_per_trigger=1)
+
+    def stopped(batch, number):
+        write(batch, number)
+        if number == 1:
+            raise RuntimeError("stopped by the test")
+
+    with pytest.raises(Exception, match="stopped by the test"):
+        run_foreach(stream(), stopped, f"{base}/ck")
+    run_foreach(stream(), write, f"{base}/ck")
+    assert sorted(r.offset for r in read_batches(spark, f"{base}/out").collect()) == list(range(60))
