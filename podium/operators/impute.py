@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 PLAUSIBLE = {"height": (100.0, 250.0), "weight": (20.0, 250.0)}
 
 
-def _plausible(col: Column, measure: str) -> Column:
+def plausible(col: Column, measure: str) -> Column:
+    """A height or weight that a person can have; any other value gives NULL."""
     lo, hi = PLAUSIBLE[measure]
     return F.when(col.between(lo, hi) & ~F.isnan(col), col)
 
@@ -34,7 +35,7 @@ def fill_missing(athletes: DataFrame, target: str, other: str, fit_on: DataFrame
     the means of both measures over complete pairs, from which each
     (sport, sex) mean residual follows without a second pass.
     """
-    y, x = _plausible(F.col(target), target), _plausible(F.col(other), other)
+    y, x = plausible(F.col(target), target), plausible(F.col(other), other)
     fit = (athletes if fit_on is None else fit_on).select("sex", "sport", "country_noc", y.alias("_y"), x.alias("_x"))
     both = F.col("_x").isNotNull() & F.col("_y").isNotNull()
     levels = fit.rollup("sex", "sport", "country_noc").agg(
@@ -58,6 +59,8 @@ def fill_missing(athletes: DataFrame, target: str, other: str, fit_on: DataFrame
     )
     by_line = F.when(x.isNotNull() & F.col("_b").isNotNull(), F.col("_a") + F.col("_b") * x + F.coalesce(F.col("_r"), F.lit(0.0)))
     guess = F.coalesce(by_line, F.col("_m3"), F.col("_m2"), F.col("_m1"), F.col("_m0"))
+    # A line may lead out of the plausible range; greatest and least skip a NULL.
+    guess = F.when(guess.isNotNull(), F.greatest(F.lit(PLAUSIBLE[target][0]), F.least(F.lit(PLAUSIBLE[target][1]), guess)))
     missing = F.col(target).isNull()
     out = joined.withColumn(f"{target}_filled", F.when(missing, guess).otherwise(F.col(target))).withColumn(f"{target}_imputed", missing & guess.isNotNull())
     return out.drop("_a", "_b", "_r", "_m3", "_m2", "_m1", "_m0", "_k")

@@ -43,20 +43,20 @@ def parse_result_messages_table(spark: SparkSession, root: str) -> DataFrame:
     return parsed.drop("timestamp_millis")
 
 
-def replicate(spark: SparkSession, source: DataFrame, topic: Sink, table: Sink) -> None:
+def replicate(source: DataFrame, topic: Sink, table: Sink, stage: str | None = None) -> None:
     """Send every source row as a JSON message, then append the rows to a table.
 
-    The source (a range-partitioned JDBC read in production) is scanned
-    once; the topic is written before the table and a failure of either
+    A database source (a range-partitioned JDBC read) needs a new shared
+    folder as ``stage``, so that it is read once. The topic is written before the table and a failure of either
     fails the job. Reruns append and send again.
     """
-    fan_out(source, [(topic, to_message_frame), (table, lambda df: df)])
+    fan_out(source, [(topic, to_message_frame), (table, lambda df: df)], stage)
 
 
 def replicate_bio_db(spark: SparkSession, root: str) -> DataFrame:
     """The database athlete table copied to the result topic and a second table."""
     topic, table = _sinks(spark, "replicate")
-    replicate(spark, bio_db(spark, root), topic, table)
+    replicate(bio_db(spark, root), topic, table)
     return spark.read.parquet(topic.options["path"])
 
 
@@ -78,7 +78,7 @@ def publish_gold_avg_stats(spark: SparkSession, root: str) -> DataFrame:
     """Gold averages sent as JSON messages, then appended to the enriched averages table."""
     results, bio = silver_tables(spark, root)
     topic, table = _sinks(spark, "publish")
-    fan_out(average_by(results, bio), [(topic, gold_messages), (table, lambda df: df)])
+    fan_out(average_by(results, bio), [(topic, gold_messages), (table, lambda df: df)], run_dir(spark, "gold-rows"))
     return spark.read.parquet(topic.options["path"])
 
 

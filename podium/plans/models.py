@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from podium.functions import parsing as P
 from podium.operators.gold import reduce_pairs
-from podium.operators.impute import fill_missing
+from podium.operators.impute import fill_missing, plausible
 from podium.plans.lake import silver_tables
 from podium.plans.tables import bronze_bio, bronze_results
+from podium.session import shared_dir
 
 
 def main_sport(results: DataFrame) -> DataFrame:
@@ -19,18 +20,28 @@ def main_sport(results: DataFrame) -> DataFrame:
 
 
 def imputed_bio(results: DataFrame, bio: DataFrame) -> DataFrame:
-    """Silver bio with numeric height and weight, missing ones predicted."""
+    """Silver bio with numeric height and weight, missing and impossible ones predicted.
+
+    The model takes spellings of one sex or country code as one; the rows keep theirs.
+    """
+    shared_dir(bio.sparkSession)
+    # Both models and both fills read these rows, so they are computed once.
     typed = bio.join(main_sport(results), "athlete_id", "left").select(
-        "athlete_id", "sex", "country_noc", F.coalesce("sport", F.lit("None")).alias("sport"),
-        P.as_double(F.col("height")).alias("height"), P.as_double(F.col("weight")).alias("weight"),
-    )
+        "athlete_id", F.col("sex").alias("stored_sex"), F.col("country_noc").alias("stored_noc"),
+        F.coalesce(P.sex_of("sex"), F.lit("None")).alias("sex"), F.coalesce(P.country_code("country_noc"), F.lit("None")).alias("country_noc"),
+        F.coalesce("sport", F.lit("None")).alias("sport"),
+        *(plausible(P.as_double(F.col(m)), m).alias(m) for m in ("height", "weight")),
+    ).checkpoint()
     with_h = fill_missing(typed, "height", "weight")
-    return fill_missing(with_h, "weight", "height", fit_on=typed)
+    filled = fill_missing(with_h, "weight", "height", fit_on=typed).drop("sex", "country_noc")
+    return filled.withColumnsRenamed({"stored_sex": "sex", "stored_noc": "country_noc"})
 
 
 def impute_missing_measures(spark: SparkSession, root: str) -> DataFrame:
     """Gold averages after filling missing heights and weights, with counts of filled pairs."""
     results, bio = silver_tables(spark, root)
+    shared_dir(spark)
+    results = results.select("athlete_id", "sport", "medal").checkpoint()
     filled = imputed_bio(results, bio).select(
         "athlete_id", "sex", "country_noc",
         F.col("height_filled").alias("height"), F.col("weight_filled").alias("weight"),
@@ -74,8 +85,13 @@ def medal_entries(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def medal_chance_model(spark: SparkSession, root: str, holdout_share: int = 5) -> DataFrame:
-    """Logistic regression of winning a medal; calibration of held-out athletes' entries.
+def medal_chance_model(spark: SparkSession, root: str) -> DataFrame:
+    """How well a model of winning a medal is calibrated on athletes it never saw."""
+    return medal_calibration(medal_entries(spark, root))
+
+
+def medal_calibration(entries: DataFrame, holdout_share: int = 5) -> DataFrame:
+    """Logistic regression of winning a medal over :func:`medal_entries` rows; calibration of held-out athletes' entries.
 
     Athletes, not entries, are split, so held-out rows belong to athletes
     the model never saw. Output: per predicted-probability tenth, entries,
@@ -91,7 +107,7 @@ def medal_chance_model(spark: SparkSession, root: str, holdout_share: int = 5) -
 
     # Every fit pass (indexers, imputer, each optimiser step) reads the
     # entries; they are computed once and kept, spilling to disk if large.
-    entries = medal_entries(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    entries = entries.persist(StorageLevel.MEMORY_AND_DISK)
     held = (F.abs(F.xxhash64("aid")) % holdout_share) == 0
     train, test = entries.where(~held), entries.where(held)
     cats = ["sex", "sport", "noc"]
@@ -109,9 +125,7 @@ def medal_chance_model(spark: SparkSession, root: str, holdout_share: int = 5) -
     bins = scored.groupBy(F.least(F.floor(F.col("p") * 10), F.lit(9)).cast("int").alias("bin")).agg(
         F.count(F.lit(1)).alias("entries"), F.avg("p").alias("mean_predicted"), F.avg("label").alias("observed_rate")
     )
-    from podium.session import shared_dir
-
-    shared_dir(spark)
+    shared_dir(entries.sparkSession)
     out = bins.withColumn("heldout_auc", F.lit(auc)).checkpoint()
     entries.unpersist()
     return out
