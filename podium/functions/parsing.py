@@ -25,6 +25,12 @@ def strip_spaces(col: Column | str) -> Column:
     return F.regexp_replace(_c(col), r"^\p{Z}+|\p{Z}+$", "")
 
 
+def trimmed(col: Column | str) -> Column:
+    """Text without white space at either end, tabs and no-break spaces included; empty gives NULL."""
+    t = F.regexp_replace(_c(col), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    return F.when(t != "", t)
+
+
 def athlete_id(col: Column | str) -> Column:
     """Athlete id text as a bigint.
 

@@ -137,6 +137,19 @@ def event_lag_quantiles(messages: DataFrame, path: str, checkpoint: str, accurac
     run_foreach(out, snapshot_writer(path), checkpoint, mode="complete")
 
 
+def latest_results(messages: DataFrame, path: str, checkpoint: str) -> None:
+    """Each athlete's message of the latest event time, then broker time, topic, partition and offset.
+
+    A maximum over all messages: their order and their split into batches
+    do not matter. State holds one message for each athlete.
+    """
+    parsed = parsed_stream(messages).where("athlete_id is not null and et is not null")
+    order = F.struct(F.col("et").alias("event_time"), "kafka_ts", "topic", "partition", "offset", "sport", "medal")
+    latest = parsed.groupBy("athlete_id").agg(F.max(order).alias("m"))
+    out = latest.select("athlete_id", *(f"m.{c}" for c in ("event_time", "sport", "medal", "kafka_ts", "topic", "partition", "offset")))
+    run_foreach(out, snapshot_writer(path), checkpoint, mode="complete")
+
+
 # ------------------------------------------------ runs over the message table
 
 def _run(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -216,3 +229,10 @@ def stream_event_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     out, ck = _run(spark, "messages-lag")
     event_lag_quantiles(table_messages(spark, root), out, ck)
     return read_zone(spark, out)
+
+
+def stream_latest_result_per_athlete(spark: SparkSession, root: str) -> DataFrame:
+    """Each athlete's newest result message, as a live table."""
+    out, ck = _run(spark, "messages-latest")
+    latest_results(table_messages(spark, root), out, ck)
+    return read_zone(spark, out)

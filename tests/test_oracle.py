@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import diff, duckdb_rows
-from podium.plans import database, lake, landing, messages, results
+from podium.plans import athletes, database, lake, landing, messages, profile, results
 from podium.streaming import enriched, messages as streams, sessions
 
 PLANS_SQL = Path(lake.__file__).parent / "sql"
@@ -58,6 +58,13 @@ CASES = [
     (landing.landing_malformed_lines, PLANS_SQL / "landing_malformed_lines.sql"),
     (landing.landing_file_inventory, PLANS_SQL / "landing_file_inventory.sql"),
     (landing.landing_schema_check, PLANS_SQL / "landing_schema_check.sql"),
+    (athletes.athlete_dimension, PLANS_SQL / "athlete_dimension.sql"),
+    (athletes.analysis_ready_results, PLANS_SQL / "analysis_ready_results.sql"),
+    (athletes.medallist_build_gap, PLANS_SQL / "medallist_build_gap.sql"),
+    (athletes.recover_missing_athlete_ids, PLANS_SQL / "recover_missing_athlete_ids.sql"),
+    (athletes.reconcile_bio_with_database, PLANS_SQL / "reconcile_bio_with_database.sql"),
+    (profile.profile_bronze_tables, PLANS_SQL / "profile_bronze_tables.sql"),
+    (streams.stream_latest_result_per_athlete, STREAM_SQL / "stream_latest_result_per_athlete.sql"),
     (streams.stream_invalid_messages, STREAM_SQL / "stream_invalid_messages.sql"),
     (streams.stream_distinct_results, STREAM_SQL / "stream_distinct_results.sql"),
     (streams.stream_windowed_medal_counts, STREAM_SQL / "stream_windowed_medal_counts.sql"),
