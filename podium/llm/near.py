@@ -7,20 +7,21 @@ likely pairs together, a likelihood estimate over all registers drops the
 unlikely ones, and the full sets confirm the rest.
 
 Equal sets count as one from the start, and the members of a bucket are first
-compared with two of its members only. Pairs are confirmed in rounds, each
-member's likeliest first; pairs whose ends hang on one centre by then need no
-check. Buckets whose members still lie in several components get more and more
-centres, until every pair across components has been compared: no pair that
-shares a band is left out, and pairs inside a component are never listed.
+compared with two of its members only. Each member's likeliest pair is confirmed
+first; other pairs whose ends hang on one centre by then need no check. The sets of buckets that still span several components are then joined on
+their rarest shingles: sets that are alike enough must share one of these, while
+relatives under the threshold hardly ever do. No pair is left out, and pairs
+inside a component are never listed.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.common import staged
@@ -34,10 +35,8 @@ BASE, RATE = 1.001, 20.0
 BANDS = [slice(i, i + 4) for i in range(0, REGISTERS, 4)] + [slice(i, i + 8) for i in range(0, REGISTERS, 8)]
 #: An odd factor and a mask for each register's hash function.
 FACTORS, MASKS = (np.random.default_rng(7).integers(0, 1 << 32, (2, REGISTERS), np.uint32) | np.array([[1], [0]], np.uint32))
-#: Pairs of each member that the first rounds confirm; the last round takes all that are left.
-ROUNDS = (1, 4)
-#: Centres of a bucket that is still open after the first pass, and how many times more each further pass has.
-CENTRES, GROWTH = 8, 8
+#: Ratio between the limits of the size classes that sets are joined by.
+CLASS = 1.05
 KEY = "struct<k1:bigint,k2:bigint>"
 
 
@@ -145,23 +144,45 @@ def _first_pairs(buckets: DataFrame) -> DataFrame:
     return buckets.select("bucket", F.col("set").alias("a")).join(centres, "bucket").where(F.col("a") != F.col("b")).select("a", "b", "weight").distinct()
 
 
-def _open_buckets(buckets: DataFrame, parts: DataFrame | None, compared: int) -> DataFrame:
-    """Members of the buckets that span several components and have more members than were ``compared`` with all others."""
-    placed = buckets.where(F.col("members") > compared)
+def _open_sets(buckets: DataFrame, parts: DataFrame | None) -> DataFrame:
+    """The sets, with their components, of buckets that span several components and hold more than two sets."""
+    placed = buckets.where("members > 2").select("bucket", "set")
     if parts is None:
         placed = placed.withColumn("component", F.col("set"))
     else:
         placed = placed.join(parts.withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
     spread = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(spread.where(F.col("low") != F.col("high")).select("bucket"), "bucket")
+    return placed.join(spread.where(F.col("low") != F.col("high")).select("bucket"), "bucket").select("set", "component").distinct()
 
 
-def _further_pairs(members: DataFrame, centres: int) -> DataFrame:
-    """Each member of an open bucket with about ``centres`` members of other components, or with all if the bucket has no more."""
-    draw = F.pmod(F.xxhash64("set", "bucket"), F.lit(1 << 30)) / (1 << 30)
-    drawn = members.where(draw * F.col("members") < centres).select("bucket", F.col("set").alias("c"), F.col("component").alias("other"))
-    met = members.join(drawn, "bucket").where(F.col("component") != F.col("other"))
-    return met.select(F.greatest("set", "c").alias("a"), F.least("set", "c").alias("b"), F.lit(0).cast("long").alias("weight")).distinct()
+def _rare_pairs(full: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs a, b of ``members`` in different components that share a shingle rare enough in both; all alike pairs are among them.
+
+    Two sets that have at least m shingles in common share one that has m - 1
+    of the others behind it in either set, in any order of all shingles.
+    Ordered from rare to frequent, few pairs that are not alike do.
+    """
+    shingles = full.join(members, "set").select("set", "component", F.size("grams").alias("n"), F.explode("grams").alias("gram"))
+    # Shingles of a single component link nothing and count as the rarest.
+    spread = shingles.groupBy("gram").agg(F.count(F.lit(1)).alias("sets"), F.min("component").alias("low"), F.max("component").alias("high"))
+    spread = spread.where(F.col("low") != F.col("high")).select("gram", "sets")
+    behind = F.row_number().over(Window.partitionBy("set").orderBy(F.col("sets").desc(), F.col("gram").desc()))
+    ranked = shingles.join(spread, "gram").withColumn("behind", behind).where(100 * F.col("behind") >= percent * F.col("n"))
+    ranked = staged(ranked.select("gram", "set", "component", "n", "behind"), "near-rare")
+
+    def size_class(n: Column) -> Column:
+        return F.floor(F.log(n) / math.log(CLASS)).cast("int")
+
+    def enough(behind: str, sizes: Column) -> Column:
+        return (100 + percent) * F.col(behind) >= percent * sizes
+
+    smaller = ranked.where(enough("behind", 2 * F.col("n"))).withColumn("class", size_class(F.col("n")))
+    smaller = smaller.select("gram", "class", *(F.col(c).alias(f"{c}_b") for c in ("set", "component", "n", "behind")))
+    classes = F.sequence(size_class(F.col("n") * percent / 100) - 1, size_class(F.col("n")))
+    larger = ranked.withColumn("class", F.explode(classes)).where(enough("behind", F.col("n") + F.pow(F.lit(CLASS), F.col("class")) * 0.999))
+    alike = (F.col("n_b") <= F.col("n")) & (100 * F.col("n_b") >= percent * F.col("n")) & (F.col("component") != F.col("component_b"))
+    met = larger.join(smaller, ["gram", "class"]).where(alike & enough("behind", F.col("n") + F.col("n_b")) & enough("behind_b", F.col("n") + F.col("n_b")))
+    return met.select(F.greatest("set", "set_b").alias("a"), F.least("set", "set_b").alias("b"), F.lit(0).cast("long").alias("weight")).distinct()
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -246,36 +267,37 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> D
 def _parts(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame | None:
     """Components of the sets that have links; None if no set has."""
     buckets = _shared(staged(_buckets(sets), "near-buckets"))
-    pairs, links, parts, compared, centres = _first_pairs(buckets), None, None, 2, CENTRES
-    while True:
-        likely = staged(_likely(pairs, sets, percent / 100), "near-pairs")
-        if not likely.isEmpty():
-            found = _links(docs, sets, likely, size, percent)
-            links = found if links is None else links.unionByName(found)
-            parts = _components(links)
-        still_open = staged(_open_buckets(buckets, parts, compared), "near-open")
-        if still_open.isEmpty():
-            return parts
-        pairs, compared, centres = _further_pairs(still_open, centres), centres, centres * GROWTH
+    likely, links, parts = staged(_likely(_first_pairs(buckets), sets, percent / 100), "near-pairs"), None, None
+    if not likely.isEmpty():
+        links = _links(docs, sets, likely, size, percent)
+        parts = _components(links)
+    still_open = staged(_open_sets(buckets, parts), "near-open")
+    if still_open.isEmpty():
+        return parts
+    full = _full_sets_of(docs, sets, still_open, size)
+    likely = _likely(_rare_pairs(full, still_open, percent), sets, percent / 100)
+    further = staged(_confirmed(staged(likely, "near-pairs"), full, percent), "near-links")
+    if further.isEmpty():
+        return parts
+    return _components(further if links is None else links.unionByName(further))
+
+
+def _full_sets_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The shingles of the ``wanted`` sets, from the documents that stand for them."""
+    members = wanted.select("set").join(sets.select("set", "doc_id"), "set").select(F.col("doc_id").alias("_id")).distinct()
+    return staged(_full_sets(docs.join(members, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi"), size), "near-sets")
 
 
 def _links(docs: DataFrame, sets: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed pairs a, b, enough of them to link all sets that the alike ones of ``pairs`` link."""
-    members = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "doc_id"), "set")
-    members = members.select(F.col("doc_id").alias("_id")).distinct()
-    full = staged(_full_sets(docs.join(members, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi"), size), "near-sets")
+    full = _full_sets_of(docs, sets, pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), size)
     # Of the pairs that look alike enough, those with the centre that a whole family shares come first.
     first = Window.partitionBy("a").orderBy((F.col("like") >= percent / 100).desc(), F.col("weight").desc(), F.xxhash64("b"), "b")
-    links = None
-    for most in ROUNDS:
-        ranked = staged(pairs.withColumn("place", F.row_number().over(first)), "near-round")
-        found = staged(_confirmed(ranked.where(F.col("place") <= most), full, percent), "near-links")
-        links = found if links is None else links.unionByName(found)
-        stars = _stars(links)
-        apart = ranked.where(F.col("place") > most).drop("place")
-        for x in "ab":
-            apart = apart.join(stars.select(F.col("node").alias(x), F.col("star").alias(f"s{x}")), x, "left")
-        pairs = staged(apart.where(F.coalesce("sa", "a") != F.coalesce("sb", "b")).drop("sa", "sb"), "near-pairs")
-        if pairs.isEmpty():
-            return links
-    return links.unionByName(staged(_confirmed(pairs, full, percent), "near-links"))
+    ranked = staged(pairs.withColumn("place", F.row_number().over(first)), "near-round")
+    links = staged(_confirmed(ranked.where("place = 1"), full, percent), "near-links")
+    stars = _stars(links)
+    apart = ranked.where("place > 1").drop("place")
+    for x in "ab":
+        apart = apart.join(stars.select(F.col("node").alias(x), F.col("star").alias(f"s{x}")), x, "left")
+    apart = apart.where(F.coalesce("sa", "a") != F.coalesce("sb", "b")).drop("sa", "sb")
+    return links.unionByName(staged(_confirmed(staged(apart, "near-pairs"), full, percent), "near-links"))

@@ -25,7 +25,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def parts(batch: pa.RecordBatch, column: str = "text", most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+def parts(batch: pa.RecordBatch, column: str = "text", most: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """``batch`` in slices of ``most`` bytes of text or one row, so that arrays over their bytes stay small."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
     ends, at = np.cumsum(sizes.astype(np.int64)), 0
@@ -67,7 +67,7 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     if lower:
         data = LOWER[data]
     start, end = word_bounds(data)
-    up, down = _powers(1 << max(21, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
     # A word's hash is its polynomial in STEP: a difference of running sums, shifted to the word's start.
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)])])
     return mixed((sums[end] - sums[start]) * down[start]), np.diff(np.searchsorted(start, np.append(begins, len(data))))
