@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import functools
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -179,11 +181,19 @@ def train(examples: tuple[str, ...] = tuple(EXAMPLES)) -> Tagger:
 
 
 def find_in(texts: Sequence[str], tagger: Tagger) -> list[list[tuple[str, int, int, bool]]]:
-    """All spans of each text, by kind and start; the tagger's stand only where no pattern matched."""
+    """All spans of each text, by kind and start; the tagger's stand only where no pattern matched.
+
+    Neighbouring words with one label are one span, cut where a pattern's span lies between them.
+    """
     found = [base_spans(t) for t in texts]
+    # By start, and the furthest end so far: enough to tell whether any span overlaps a word.
+    taken = [sorted((a, b) for _, a, b, _ in spans) for spans in found]
+    reach = [list(accumulate((b for _, b in spans), max, initial=0)) for spans in taken]
+    past = [0] * len(texts)  # the word after a stretch may also be the one before the next
     runs = [(i, words) for i, t in enumerate(texts) for words in stretches(t)]
     tags = tagger.decode([[features(texts[i][a:b]) for a, b in words] for i, words in runs])
     for (i, words), labels in zip(runs, tags):
+        labels = [0 if max(past[i], reach[i][bisect_left(taken[i], (b,))]) > a else label for (a, b), label in zip(words, labels)]
         at = 0
         while at < len(words):
             end = at + 1
@@ -192,8 +202,9 @@ def find_in(texts: Sequence[str], tagger: Tagger) -> list[list[tuple[str, int, i
             part = texts[i][words[at][0]:words[end - 1][1]]
             start = words[at][0] + len(part) - len(part.lstrip(",;:'\""))
             stop = words[end - 1][1] - (len(part) - len(part.rstrip(".,;:!?'\"")))
-            if labels[at] and start < stop and TELLING.search(part) and not any(a < stop and start < b for _, a, b, _ in found[i]):
+            if labels[at] and start < stop and TELLING.search(part):
                 found[i].append((LABELS[labels[at]], start, stop, False))
+                past[i] = stop
             at = end
     return [sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1])) for spans in found]
 

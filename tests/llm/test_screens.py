@@ -37,6 +37,19 @@ def test_the_tagger_finds_held_out_examples():
     assert right / total > 0.75
 
 
+def test_lists_lose_no_item_beside_one_that_a_pattern_finds():
+    # Made-up numbers and addresses.
+    lists = {
+        "call +12125550142, 415-555-0187 today": ("phone", "415-555-0187"),
+        "call 415-555-0187, +12125550142 today": ("phone", "415-555-0187"),
+        "write to a@b.example, postmaster@localhost now": ("email", "postmaster@localhost"),
+        "write to root@localhost, a@b.example, postmaster@localhost now": ("email", "postmaster@localhost"),
+    }
+    for (text, wanted), found in zip(lists.items(), personal.find_in(list(lists), personal.train())):
+        assert wanted in [(kind, text[a:b]) for kind, a, b, base in found if not base]
+        assert sum(base for *_, base in found) == 1
+
+
 def test_checksums_tell_real_tokens():
     body = "a1B2" * 7 + "xy"
     good = f"key ghp_{body}{credentials.checksum(body)} end"
