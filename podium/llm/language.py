@@ -133,15 +133,27 @@ def _has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
 
 
-def train(labelled: DataFrame, max_docs: int = 20_000) -> Model:
-    """A model from ``labelled`` (doc_id, text, lang), counted over about ``max_docs`` of its documents, chosen by a hash of the id.
+def sample(labelled: DataFrame, per_language: int) -> DataFrame:
+    """Text and lang of about ``per_language`` documents of each language, or of all if it has fewer, chosen by a hash.
 
-    Rows without a text or a language are left out. Only the table of counts
-    (65,549 rows for a language at most) reaches the driver.
+    The document with a language's least hash is always among them, so no language is left out.
+    """
+    known = labelled.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("doc_id", "text").alias("draw"))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"), F.min("draw").alias("least"))
+    # Hashes are spread evenly over all longs.
+    top = F.when(F.col("n") <= per_language, (1 << 63) - 1).otherwise((F.lit(2.0**64) * per_language / F.col("n") - 2.0**63).cast("long"))
+    limits = sizes.select("lang", F.greatest(top, "least").alias("top"))
+    return known.join(F.broadcast(limits), "lang").where("draw <= top").select("text", "lang")
+
+
+def train(labelled: DataFrame, per_language: int = 20_000) -> Model:
+    """A model from ``labelled`` (doc_id, text, lang), counted over about ``per_language`` documents of each language.
+
+    The bound holds for each language by itself, so a rare one is learned from
+    all its documents however large the others are. Rows without a text or a
+    language are left out. Only the table of counts (65,549 rows for a language
+    at most) reaches the driver.
     """
-    known = labelled.where("lang is not null and text is not null")
-    share = max_docs / max(1, known.count())
-    some = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables: dict[str, np.ndarray] = {}
@@ -158,7 +170,7 @@ def train(labelled: DataFrame, max_docs: int = 20_000) -> Model:
             used = np.flatnonzero(table)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used)), pa.array(used), pa.array(table[used])], ["lang", "gram", "n"])
 
-    counts = some.select("text", "lang").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = sample(labelled, per_language).mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     return Model(counts.toPandas())
 
 

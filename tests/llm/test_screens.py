@@ -75,3 +75,12 @@ def test_languages_and_switches(spark):
     answers = language.predict(pa.array([both, None, "", "12 - 3"]), model, 12.0)
     assert [s[0] for s in answers[0][2]] == ["aa", "bb"] and abs(answers[0][2][0][2] - 30) <= 1
     assert [a[0] for a in answers[1:]] == ["und"] * 3
+
+
+def test_a_rare_language_is_learned_beside_a_large_one(spark):
+    rows = [(i, f"the river and the hill {i}", "aa") for i in range(3000)] + [(i, "der Fluß und ein Hügel", "bb") for i in range(3000, 3003)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    drawn = {r.lang: r["count"] for r in language.sample(docs, 100).groupBy("lang").count().collect()}
+    assert drawn["bb"] == 3 and 50 < drawn["aa"] < 200
+    assert {r.lang for r in language.sample(docs, 1).select("lang").distinct().collect()} == {"aa", "bb"}
+    assert language.train(docs, 100).langs == ["aa", "bb"]
