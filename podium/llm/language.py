@@ -39,6 +39,7 @@ def _scripts() -> np.ndarray:
 
 
 SCRIPT = _scripts()
+ASCII_LETTER = np.array([chr(b).isascii() and chr(b).isalpha() for b in range(256)])
 N_SCRIPTS = len(RANGES)
 
 
@@ -104,14 +105,15 @@ def predict(texts: pa.Array, model: Model, penalty: float) -> list[tuple[str, fl
     if not len(full):
         return out
     first, of_text = (np.cumsum(counts) - counts)[full], np.repeat(np.arange(len(full)), counts[full])
-    letters = np.add.reduceat(lettered.astype(int), first)
+    # Lead bytes tell scripts, but digits, marks and signs share them with letters.
+    plain = np.logical_or.reduceat(ASCII_LETTER[data], begins)
     total = np.add.reduceat(scores, first, axis=0)
     best = total.argmax(axis=1)
     mixed = np.flatnonzero(_unsettled(scores, of_text, first, best, penalty))
     steps = np.where(np.eye(len(model.langs), dtype=bool), 0.0, -penalty)
     paths = dict(zip(mixed, best_labels([scores[first[i]:first[i] + counts[full[i]]] for i in mixed], steps)))
     for i, row in enumerate(full):
-        if not letters[i] and not _has_letter(texts[row].as_py()):
+        if not plain[row] and not _has_letter(texts[row].as_py()):
             continue
         own = total[i]
         if i in paths:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pandas as pd
 import pyarrow as pa
 
 from podium.llm import credentials, language, personal
@@ -84,3 +85,11 @@ def test_a_rare_language_is_learned_beside_a_large_one(spark):
     assert drawn["bb"] == 3 and 50 < drawn["aa"] < 200
     assert {r.lang for r in language.sample(docs, 1).select("lang").distinct().collect()} == {"aa", "bb"}
     assert language.train(docs, 100).langs == ["aa", "bb"]
+
+
+def test_signs_and_digits_of_any_script_are_no_letters():
+    counts = pd.DataFrame({"lang": ["aa", "zh"], "gram": [0, 1], "n": [1, 1]})
+    none = ["😀 🎉🎉", "。、「」", "٣٤٥ ١٢", "१२३ ४५", "3 × 4 ÷ 2", "๑๒๓", "１２３"]
+    some = ["😀 a", "中。", "٣ ب", "१ क", "é × 2", "๑ก", "１ａ"]
+    answers = language.predict(pa.array([*none, *some]), language.Model(counts), 12.0)
+    assert [a for a in answers if a[0] == "und"] == [("und", 0.0, [])] * len(none) == answers[:len(none)]
