@@ -17,9 +17,9 @@ from podium.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents written in a language; texts that are NULL or have no letter go."""
+    """Keep documents written in a language, known or not; only texts that are NULL or have no letter go."""
     found = language.identify(docs, language.train(docs), into="_language")
-    return found.where("_language.lang != 'und'").drop("_language")
+    return found.where("_language.lang is null or _language.lang != 'und'").drop("_language")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

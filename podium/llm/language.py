@@ -93,11 +93,14 @@ def _unsettled(scores: np.ndarray, of_text: np.ndarray, first: np.ndarray, best:
     return out
 
 
-def predict(texts: pa.Array, model: Model, penalty: float) -> list[tuple[str, float, list[tuple[str, int, int]]]]:
-    """Language, score from 0 to 1 and spans (language, first word, word after the last) of each text."""
+def predict(texts: pa.Array, model: Model, penalty: float) -> list[tuple[str | None, float, list[tuple[str, int, int]]]]:
+    """Language, score from 0 to 1 and spans (language, first word, word after the last) of each text.
+
+    Without a letter the language is ``und``; with letters, but no language in the model, it is None.
+    """
     out: list = [("und", 0.0, [])] * len(texts)
     if not model.langs:
-        return out
+        return [(None, 0.0, []) if _has_letter(t or "") else o for t, o in zip(texts.to_pylist(), out)]
     data, begins = joined(texts)
     start, scores, lettered = model.word_scores(data)
     counts = np.diff(np.searchsorted(start, np.append(begins, len(data))))
@@ -140,7 +143,7 @@ def sample(labelled: DataFrame, per_language: int) -> DataFrame:
 
     The document with a language's least hash is always among them, so no language is left out.
     """
-    known = labelled.where("lang is not null and text is not null").select("text", "lang", F.xxhash64("doc_id", "text").alias("draw"))
+    known = labelled.where("lang != 'und' and text is not null").select("text", "lang", F.xxhash64("doc_id", "text").alias("draw"))
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"), F.min("draw").alias("least"))
     # Hashes are spread evenly over all longs.
     top = F.when(F.col("n") <= per_language, (1 << 63) - 1).otherwise((F.lit(2.0**64) * per_language / F.col("n") - 2.0**63).cast("long"))
@@ -153,8 +156,8 @@ def train(labelled: DataFrame, per_language: int = 20_000) -> Model:
 
     The bound holds for each language by itself, so a rare one is learned from
     all its documents however large the others are. Rows without a text or a
-    language are left out. Only the table of counts (65,549 rows for a language
-    at most) reaches the driver.
+    language, or with language ``und``, are left out. Only the table of counts
+    (65,549 rows for a language at most) reaches the driver.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,6 +183,7 @@ def identify(docs: DataFrame, model: Model, into: str = "language", penalty: flo
     """Add column ``into`` with lang, score (0 to 1) and spans of each ``text``, replacing a column of that name.
 
     A text that is NULL or has no letter is ``und`` with score 0 and no spans.
+    If the model knows no language, lang is NULL for all other texts.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # one table row per trigram, whatever the corpus
 
