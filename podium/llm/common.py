@@ -12,6 +12,12 @@ from podium.session import run_dir
 #: ASCII white space as a regular-expression class body and as characters.
 SPACES = r"\x20\x09-\x0D"
 SPACE_CHARS = " \t\n\x0b\f\r"
+#: Characters of scripts written without spaces between words, as a class body: Thai to Burmese, Khmer,
+#: Tai and Javanese scripts, kana and bopomofo, Han and Yi.
+UNSPACED = (
+    r"\u0E00-\u109F\u1780-\u17FF\u1950-\u1AAF\uA980-\uA9FF\uAA60-\uAA7F\u3005-\u3007\u3040-\u312F\u31A0-\u31FF"
+    r"\u3400-\u4DBF\u4E00-\uA4CF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+)
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -54,6 +60,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def spaced(text: Column) -> Column:
+    """``text`` with a space on both sides of each character of a script that has none between words."""
+    return F.when(text.rlike(f"[{UNSPACED}]"), F.regexp_replace(text, f"([{UNSPACED}])", " $1 ")).otherwise(text)
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it was."""
     slow = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.common import SPACES, let
+from podium.llm.common import SPACES, let, spaced
 
 #: A fingerprint is one long: the top 36 bits of the hash, then the place counted down, so that the minimum is rightmost.
 PLACE_BITS = 28
@@ -69,11 +69,13 @@ def likeness(a: Column, b: Column) -> Column:
 def fingerprint_texts(df: DataFrame, texts: dict[str, str], k: int = 4, w: int = 8) -> DataFrame:
     """Add a fingerprint column for each text column: ``texts`` maps text column to result column.
 
-    Words are runs of anything but ASCII white space. NULL and blank texts have
-    an empty fingerprint; a text of under k words has one of all its words.
+    Words are runs of anything but ASCII white space; in scripts written without
+    spaces, such as Chinese, Japanese and Thai, each character is a word. NULL
+    and blank texts have an empty fingerprint; a text of under k words has one
+    of all its words.
     """
     for text, name in texts.items():
-        words = F.split(F.coalesce(F.col(text), F.lit("")), f"[{SPACES}]+")
+        words = F.split(spaced(F.coalesce(F.col(text), F.lit(""))), f"[{SPACES}]+")
         df = df.withColumn(name, fingerprint(word_hashes(words), k, w))
     return df
 

@@ -20,6 +20,16 @@ def test_texts_that_share_a_long_run_share_a_fingerprint(spark):
     assert all(r.near_b > 0 and r.near_c == 0 for r in found)
 
 
+def test_texts_without_spaces_are_compared_by_character(spark):
+    # Made-up texts: runs of characters in place of sentences.
+    rows = []
+    for first in (0x4E00, 0x3041, 0x0E01, 0x20000):
+        one, two, other = ("".join(chr(first + (i * step) % 43) for i in range(60)) for step in (1, 5, 11))
+        rows.append((one + two, one + other, other))
+    found = winnow.compare_versions(spark.createDataFrame(rows, "a string, b string, c string"), "a", {"b": "near_b", "c": "near_c"}).collect()
+    assert all(0.2 < r.near_b < 0.8 and r.near_c == 0 for r in found)
+
+
 def test_the_rightmost_of_equal_hashes_wins(spark):
     text = winnow.as_text(F.col("fingerprint"))
     row = winnow.fingerprint_texts(spark.createDataFrame([("same " * 12,)], "t string"), {"t": "fingerprint"}).select(text.alias("t")).first()
