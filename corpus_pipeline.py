@@ -15,6 +15,10 @@ from podium.llm import decontaminate, language, mix, near, tokens
 from podium.llm.common import staged
 from podium.sources.tables import read_table
 
+#: Words that a document must share with a benchmark item, in a row, to be dropped. Shorter items, such as
+#: one-word answers and common phrases, also stand in documents that have nothing to do with the benchmark.
+PASSAGE_WORDS = 8
+
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents written in a language, known or not; only texts that are NULL or have no letter go."""
@@ -31,8 +35,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents that hold no passage of a benchmark item."""
-    found = decontaminate.mark_contaminated(docs, read_table(spark, root, "benchmark"))
+    """Keep documents that hold no passage of a benchmark item: 10 words in a row, or a whole item of ``PASSAGE_WORDS`` to 9."""
+    items = decontaminate.passages_only(read_table(spark, root, "benchmark"), PASSAGE_WORDS)
+    found = decontaminate.mark_contaminated(docs, items)
     return found.where("not contaminated").select(docs.columns)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.common import let, lower_ascii, row_key, set_aside, staged
+from podium.llm.common import let, lower_ascii, row_key, set_aside, spaced, staged
 from podium.llm.winnow import fingerprint, gram_hashes, hash_part, word_hashes
 
 #: What stands between words: ASCII but digits and, once lower-cased, letters.
@@ -50,6 +50,14 @@ def _windows(hashes: Column, window: int, lengths: list[int], item: bool = False
     return let(hashes, lambda h: F.concat(*(of_length(h, n) for n in [*lengths, window])))
 
 
+def passages_only(items: DataFrame, least: int) -> DataFrame:
+    """The items of at least ``least`` words; in scripts written without spaces, each character counts as one.
+
+    With these alone, every hit of :func:`mark_contaminated` is that long, or fills a window.
+    """
+    return items.where(F.size(_hashes(spaced(F.lower("text")))) >= least)
+
+
 def mark_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """Mark documents that hold ``window`` consecutive words of an item, or a shorter item whole.
 

@@ -10,3 +10,13 @@ def test_documents_without_language_labels_stay(spark):
     for label in (None, "und"):
         docs = spark.createDataFrame([(i, t, label) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
         assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1}
+
+
+def test_short_benchmark_answers_drop_no_document(spark, tmp_path):
+    # Made-up items and documents.
+    eight, chinese = "which river runs past the old glass tower", "哪条河流经过城里那座古老的玻璃塔"
+    items = [(1, "yes"), (2, "New York"), (3, "the red hill"), (4, eight), (5, chinese), (6, None)]
+    spark.createDataFrame(items, "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["yes yes yes yes yes yes yes yes yes yes yes", "in New York, yes, the red hill", f"asked {eight} today", f"a {chinese} b", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.benchmark_passages(spark, docs, str(tmp_path)).collect()} == {0, 1, 4}
