@@ -35,6 +35,9 @@ DIGITS = re.compile(r"[^0-9]+")
 SPACE = frozenset(" \t\n\x0b\f\r")
 TELLING = re.compile(r"[0-9@]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Characters of a word that the tagger reads; longer words, such as links and markup, are cut into parts first.
+LONG = 60
+PART = re.compile(r"[A-Za-z0-9._%+()@-]+")
 
 
 def luhn(number: str) -> bool:
@@ -72,7 +75,10 @@ def base_spans(text: str) -> list[tuple[str, int, int, bool]]:
 
 
 def stretches(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of words with a digit or an @, each with the word before and after; words as start and end."""
+    """Runs of words with a digit or an @, each with the word before and after; words as start and end.
+
+    Each part of a long word is a run, between the parts beside it.
+    """
     words: list[tuple[int, int]] = []
     found = TELLING.search(text)
     while found:
@@ -81,6 +87,7 @@ def stretches(text: str) -> list[list[tuple[int, int]]]:
             start -= 1
         words.append((start, WORD.match(text, found.start()).end()))
         found = TELLING.search(text, words[-1][1])
+    words = [part for word in words for part in _parts(text, *word)]
     runs: list[list[tuple[int, int]]] = []
     for word in words:
         if runs and not text[runs[-1][-1][1]:word[0]].strip(" \t\n\x0b\f\r"):
@@ -90,10 +97,18 @@ def stretches(text: str) -> list[list[tuple[int, int]]]:
     return [[*_neighbour(text, run[0][0], -1), *run, *_neighbour(text, run[-1][1], 1)] for run in runs]
 
 
+def _parts(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """A word, or the parts of a long one with a digit or an @, cut at all marks that personal data does not hold."""
+    if end - start <= LONG:
+        return [(start, end)]
+    return [m.span() for m in PART.finditer(text, start, end) if TELLING.search(m[0])]
+
+
 def _neighbour(text: str, at: int, step: int) -> list[tuple[int, int]]:
     """The word before or after an offset, read up to 30 characters far: only its shape counts."""
     near = text[max(0, at - 30):at] if step < 0 else text[at:at + 30]
-    words = list(WORD.finditer(near))
+    inside = near and near[-1 if step < 0 else 0] not in SPACE
+    words = list((PART if inside else WORD).finditer(near))
     if not words:
         return []
     word, base = words[-1 if step < 0 else 0], max(0, at - 30) if step < 0 else at
@@ -101,8 +116,8 @@ def _neighbour(text: str, at: int, step: int) -> list[tuple[int, int]]:
 
 
 def features(word: str) -> list[str]:
-    """Shape, digit count, ends and check digits of a word; the rest of a word over 60 characters adds nothing."""
-    word = word[:60].strip(",;")
+    """Shape, digit count, ends and check digits of a word; the rest of one over ``LONG`` characters adds nothing."""
+    word = word[:LONG].strip(",;")
     shape = re.sub(r"([A-Za-z9])\1+", r"\1", re.sub("[0-9]", "9", re.sub(r"[^\W\d_]", "a", word)))
     digits = DIGITS.sub("", word)
     out = [f"shape {shape[:20]}", f"digits {len(digits)}", f"first {shape[:1]}", f"marks {re.sub('[a9]', '', shape)[:8]}"]

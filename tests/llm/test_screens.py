@@ -51,6 +51,18 @@ def test_lists_lose_no_item_beside_one_that_a_pattern_finds():
         assert sum(base for *_, base in found) == 1
 
 
+def test_long_words_are_read_to_their_end():
+    # Made-up links, markup and numbers.
+    link = "https://shop.example/spring/offers/garden/tools?page=two&sort=price&view=list"
+    texts = {
+        f"see {link}&phone=415-555-0187&x=1 there": ("phone", "415-555-0187"),
+        f'<a href="{link}">mail</a><b>postmaster@localhost</b> there': ("email", "postmaster@localhost"),
+        "请" * 70 + "415-555-0187" + "。": ("phone", "415-555-0187"),
+    }
+    for (text, wanted), found in zip(texts.items(), personal.find_in(list(texts), personal.train())):
+        assert [(kind, text[a:b]) for kind, a, b, _ in found] == [wanted]
+
+
 def test_checksums_tell_real_tokens():
     body = "a1B2" * 7 + "xy"
     good = f"key ghp_{body}{credentials.checksum(body)} end"
