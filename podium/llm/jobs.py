@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import credentials, decontaminate, language, lines, mix, near, passages, personal, spans, tokens
+from podium.llm import credentials, decontaminate, language, lines, mix, near, passages, personal, search, spans, tokens
 from podium.sources.tables import read_table
 
 
@@ -76,3 +76,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the words lost because they lie in 20 consecutive words that occurred before, and a digest of the rest."""
     found = passages.drop_repeated_passages(read_table(spark, root, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def best_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that rank highest for the text of each benchmark item."""
+    return search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 STEP = np.uint64(0x9E3779B97F4A7C15)
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
-#: By byte: whether it is ASCII white space, and the byte with A-Z lower-cased.
+#: By byte: whether it is ASCII white space, whether it is ASCII but no letter or digit, and the byte with A-Z lower-cased.
 SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
 
 
@@ -43,9 +44,9 @@ def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, np.cumsum(sizes) - sizes
 
 
-def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Start and end offset of every word; ``data`` ends in white space."""
-    full = ~SPACE[data]
+    full = ~apart[data]
     edge = np.flatnonzero(np.diff(full, prepend=False))
     return edge[::2], edge[1::2]
 
@@ -57,16 +58,16 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(size, x)])) for x in (STEP, back))
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = False, apart: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every word of every text, and the word count of each text.
 
-    Words are runs of anything but ASCII white space. NULL has no words.
-    ``lower`` lower-cases A-Z first.
+    Words are runs of anything but ASCII white space, or of anything but the
+    bytes that ``apart`` marks. NULL has no words. ``lower`` lower-cases A-Z first.
     """
     data, begins = joined(texts)
     if lower:
         data = LOWER[data]
-    start, end = word_bounds(data)
+    start, end = word_bounds(data, apart)
     up, down = _powers(1 << max(20, int(len(data)).bit_length()))
     # A word's hash is its polynomial in STEP: a difference of running sums, shifted to the word's start.
     sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)])])
