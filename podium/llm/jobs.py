@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import credentials, decontaminate, language, lines, mix, near, passages, personal, search, spans, tokens
+from podium.llm import credentials, decontaminate, language, lines, mix, near, overlap, passages, personal, search, spans, tokens
 from podium.sources.tables import read_table
 
 
@@ -81,3 +81,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def best_documents(spark: SparkSession, root: str) -> DataFrame:
     """The 20 documents that rank highest for the text of each benchmark item."""
     return search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def overlapping_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by having 85 % of their four-word shingles in common."""
+    return overlap.link_overlapping(read_table(spark, root, "documents"), size=4, percent=85)
