@@ -8,8 +8,9 @@ largest count in each group, and only pairs that pass it are compared in full.
 Points of unrelated texts lie about equally far apart, so a tree alone would
 not tell which machine needs which sets. That follows from groups as well: sets
 that are alike enough differ in a known number of shingles at most, so of more
-groups than that, one is equal in both. Sets that share such a group, directly
-or through others, make a family, and only families are joined.
+groups than that, one is equal in both. All sets that share such a group are
+put into one family, with those of other groups that they lead to, and only
+families are joined.
 """
 
 from __future__ import annotations
@@ -117,6 +118,16 @@ def _related(rows: DataFrame) -> DataFrame:
     return keyed.repartition("key").sortWithinPartitions("key", "set").mapInArrow(pairs, "node long, group long").distinct()
 
 
+def _families(related: DataFrame) -> DataFrame:
+    """node and family of the sets in ``related``: any two with a key in common are in one family, and few sets are in several."""
+    lead = related.groupBy("node").agg(F.min("group").alias("least")).withColumnRenamed("node", "of")
+    found = related.unionByName(related.select(F.col("group").alias("node"), "group")).withColumnRenamed("group", "family")
+    # The sets of a key have its least set in common, so also the one that this leads to.
+    for _ in range(2):
+        found = found.join(lead, F.col("family") == F.col("of"), "left").select("node", F.coalesce("least", "family").alias("family")).distinct()
+    return found
+
+
 class Points:
     """An R-tree over count vectors: pages of near points, and above them the largest counts of every ``FAN`` nodes."""
 
@@ -160,8 +171,8 @@ class Points:
         return self.order[nodes[np.argsort(-common / (n + least[nodes]), kind="stable")]]
 
 
-def joined(grams: np.ndarray, n: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links between the sets ``left`` and ``right``, enough to connect all that are connected by links between the two.
+def joined(grams: np.ndarray, n: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, one of those that it is connected with by links between the sets ``left`` and ``right``.
 
     The sets stand one after the other in ``grams``, ``n`` shingles each. If
     ``left`` is ``right``, its sets are joined with each other.
@@ -169,7 +180,7 @@ def joined(grams: np.ndarray, n: np.ndarray, left: np.ndarray, right: np.ndarray
     begin, owner = np.cumsum(n) - n, np.repeat(np.arange(len(n)), n)
     points = np.bincount(owner * GROUPS + (grams % np.uint64(GROUPS)).astype(np.int64), minlength=len(n) * GROUPS).reshape(-1, GROUPS)
     values, number = np.unique(grams, return_inverse=True)
-    tree, label, mark, links = Points(points[right], n[right]), np.arange(len(n)), np.zeros(len(values), bool), []
+    tree, label, mark = Points(points[right], n[right]), np.arange(len(n)), np.zeros(len(values), bool)
     for at, one in enumerate(left):
         wanted = label[right] != label[one]
         if left is right:
@@ -185,12 +196,10 @@ def joined(grams: np.ndarray, n: np.ndarray, left: np.ndarray, right: np.ndarray
             first = np.cumsum(size) - size
             common = np.add.reduceat(mark[number[np.repeat(begin[near] - first, size) + np.arange(size.sum())]].astype(np.int64), first)
             for other in near[100 * common >= percent * (n[one] + size - common)]:
-                if label[other] != label[one]:
-                    links.append((int(one), int(other)))
-                    label[label == label[other]] = label[one]
+                label[label == label[other]] = label[one]
             found = found[label[found] != label[one]]
         mark[number[begin[one]:begin[one] + n[one]]] = False
-    return links
+    return label
 
 
 def _links(docs: DataFrame, members: DataFrame, size: int, percent: int, block: int) -> DataFrame:
@@ -236,9 +245,9 @@ def _links(docs: DataFrame, members: DataFrame, size: int, percent: int, block:
         left, right = (np.flatnonzero(block == cell[0][c][0].as_py()) for c in "ij")
         if cell[0]["i"][0] == cell[0]["j"][0]:
             right = left
-        found = joined(grams, n, left, right, percent) if len(left) and len(right) else []
-        a, b = np.array(found, np.int64).reshape(-1, 2).T
-        return pa.RecordBatch.from_arrays([pa.array(sets[a]), pa.array(sets[b])], ["node", "group"])
+        label = joined(grams, n, left, right, percent) if len(left) and len(right) else np.arange(len(n))
+        linked = np.flatnonzero(label != np.arange(len(n)))
+        return pa.RecordBatch.from_arrays([pa.array(sets[linked]), pa.array(sets[label[linked]])], ["node", "group"])
 
     cell = "struct<i:int,j:int>"
     full = wanted.select("text", "set", "family", "block", "cells").mapInArrow(shingled, f"set long, family long, block int, cells array<{cell}>, grams binary")
@@ -267,8 +276,7 @@ def link_overlapping(docs: DataFrame, size: int = 5, percent: int = 80, block: i
     related = staged(_related(rows), "overlap-related")
     parts = None
     if not related.isEmpty():
-        families = _components(related).withColumnRenamed("component", "family")
-        members = families.join(sets, F.col("node") == F.col("set")).drop("node")
+        members = staged(_families(related).join(sets, F.col("node") == F.col("set")).drop("node"), "overlap-families")
         links = staged(_links(docs, members, size, percent, block), "overlap-links")
         parts = None if links.isEmpty() else _components(links)
     if parts is None:
