@@ -9,9 +9,11 @@ offsets from which its stretches decode side by side.
 from __future__ import annotations
 
 import functools
+import json
 import unicodedata
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -48,45 +50,71 @@ PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 
+#: Settings of tokenizers that encode each word by itself: how texts are normalised, and where words are split.
+WORDWISE = (["NFC", "Replace", "Lowercase"], r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+
+
+def is_wordwise(tokenizer) -> bool:
+    """Whether a tokenizer lower-cases texts, drops white space and splits letters, digits and marks apart."""
+    settings = json.loads(tokenizer.to_str())
+    found = [((settings.get(part) or {}).get(each) or [{}]) for part, each in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers"))]
+    return ([x.get("type") for x in found[0]], found[1][0].get("pattern", {}).get("Regex")) == WORDWISE
+
+
 class Encoder:
-    """Encodes texts with a lower-casing byte-level BPE tokenizer that splits letters from marks and drops white space.
+    """Encodes texts with a tokenizer file.
 
-    Each distinct word is encoded once, its case and closing marks apart. That
-    is many times faster than encoding whole texts and gives the same ids.
+    If the tokenizer takes words one by one, each distinct word is encoded
+    once, its case and closing marks apart. That is many times faster than
+    encoding whole texts and gives the same ids. Others encode whole texts.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
+        self.model, self.wordwise = self.tokenizer.model, is_wordwise(self.tokenizer)
         self.forget()
 
     def forget(self) -> None:
         self.words, self.pieces = _Words(), {b"": b""}
         self.words.new = []
-        self.ids, self.sizes = np.empty(0, np.uint32), np.empty(0, np.int64)
+        self.ids, self.sizes, self.begin = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text."""
+        ids, sizes = self.joined(texts)
+        return np.split(ids, np.cumsum(sizes)[:-1])
+
+    def joined(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one text after the other, and their count by text."""
+        if not self.wordwise:
+            found = [e.ids for e in self.tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)]
+            return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
         if len(self.words) > MEMORY:
             self.forget()
         parts = [(t or "").encode().split() for t in texts]
-        places = [np.fromiter(map(self.words.__getitem__, p), np.int64, len(p)) for p in parts]
+        counts = np.fromiter(map(len, parts), np.int64, len(parts))
+        words = np.fromiter(map(self.words.__getitem__, chain.from_iterable(parts)), np.int64, counts.sum())
         if self.words.new:
             found = self._new_words(self.words.new)
             self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), np.int64, len(found)) // 4])
             self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
+            self.begin = np.cumsum(self.sizes) - self.sizes
             self.words.new = []
-        begin = np.cumsum(self.sizes) - self.sizes
-        return [self._joined(p, begin) for p in places]
+        size = self.sizes[words]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.repeat(self.begin[words] - ends[:-1], size) + np.arange(ends[-1])]
+        return ids, np.diff(ends[np.concatenate([[0], np.cumsum(counts)])])
 
     def _new_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word as 32-bit integers."""
         split, rest = [], {}
         for word in words:
-            head, tail = word.rstrip(MARKS), b""
-            if b"<|" not in word and (head[-1:].isalnum() or head.decode()[-1:].isalpha()):
+            head, tail = word if word.isalpha() else word.rstrip(MARKS), b""
+            if head is word and word.isalpha():  # ASCII letters only, the most frequent case
+                head = word.lower()
+            elif b"<|" not in word and (head[-1:].isalnum() or head.decode()[-1:].isalpha()):
                 head, tail = head.lower(), word[len(head):]
             else:  # a special token's string counts only as it is written
                 head = word
@@ -101,46 +129,55 @@ class Encoder:
     def _letters(self, piece: bytes) -> bool:
         """Encode ``piece`` by the model alone if it is all letters, with nothing to normalise or split."""
         text = piece.decode()
-        low = text.lower()
-        if not (low.isalpha() and "\u03a3" not in text and unicodedata.is_normalized("NFC", text)):
-            return False
-        tokens = self.model.tokenize(low.encode().decode("latin-1").translate(BYTE_CHARS))
+        if piece.isalpha():
+            tokens = self.model.tokenize(text.lower())
+        else:
+            low = text.lower()
+            if not (low.isalpha() and "\u03a3" not in text and unicodedata.is_normalized("NFC", text)):
+                return False
+            tokens = self.model.tokenize(low.encode().decode("latin-1").translate(BYTE_CHARS))
         self.pieces[piece] = array("I", [t.id for t in tokens]).tobytes()
         return True
 
-    def _joined(self, words: np.ndarray, begin: np.ndarray) -> np.ndarray:
-        size = self.sizes[words]
-        before = np.cumsum(size) - size
-        return self.ids[np.repeat(begin[words] - before, size) + np.arange(size.sum())]
-
 
 @functools.lru_cache(1)
 def _encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
+def id_type(tokenizer: str, end_id: int) -> np.dtype:
+    """Little-endian integers that hold all ids of a tokenizer file: of 16 bits if they do, else of 32."""
+    most = max([end_id, *_encoder(tokenizer).tokenizer.get_vocab(with_added_tokens=True).values()])
+    return np.dtype("<u2" if most < 1 << 16 else "<u4")
+
+
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Columns doc_id and ids, the little-endian 32-bit ids of each text with ``end_id`` appended. NULL texts are empty."""
+    """Columns doc_id and ids, the ids of each text as :func:`id_type` with ``end_id`` appended. NULL texts are empty."""
+    kind = id_type(tokenizer, end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(tokenizer), np.array([end_id], np.uint32)
+        encoder = _encoder(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 512):
                 some = batch.slice(at, 512)
-                ids = [np.concatenate([x, end]).astype("<u4").tobytes() for x in encoder.encode(some["text"].to_pylist())]
-                yield pa.RecordBatch.from_arrays([some["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+                ids, sizes = encoder.joined(some["text"].to_pylist())
+                ends = np.cumsum(sizes)
+                data = np.insert(ids.astype(kind), ends, end_id)
+                places = np.concatenate([[0], (ends + np.arange(1, len(ends) + 1)) * kind.itemsize]).astype(np.int64)
+                each = pa.Array.from_buffers(pa.large_binary(), len(some), [None, pa.py_buffer(places), pa.py_buffer(data)]).cast(pa.binary())
+                yield pa.RecordBatch.from_arrays([some["doc_id"], each], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids binary")
 
 
-def _id_counts(ids: DataFrame) -> DataFrame:
+def _id_counts(ids: DataFrame, kind: np.dtype) -> DataFrame:
     """How often each id occurs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch["ids"]:
-                more = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+                more = np.bincount(np.frombuffer(ids.as_buffer(), kind), minlength=len(total))
                 more[: len(total)] += total
                 total = more
         used = np.flatnonzero(total)
@@ -157,8 +194,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
     spark = docs.sparkSession
     ids = staged(token_ids(docs, tokenizer, end_id), "token-ids")
+    kind = id_type(tokenizer, end_id)
     # One row per id of the vocabulary, whatever the size of the corpus.
-    counts = _id_counts(ids).toPandas()
+    counts = _id_counts(ids, kind).toPandas()
     by_id = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
     by_id[counts["id"]] = counts["n"]
     bits = huffman.code_lengths(by_id)
@@ -177,7 +215,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
         for batch in batches:
             for doc, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
-                symbols = np.frombuffer(ids.as_py(), "<u4")
+                symbols = np.frombuffer(ids.as_buffer(), kind)
                 if docs and held + len(symbols) > BLOCK:
                     yield block()
                     docs, number, first, held = [], number + 1, first + held, 0

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import os
+from pathlib import Path
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -53,3 +57,22 @@ def test_words_encode_as_in_their_text(tokenizer):
     odd = ["a!\x0b!b", "<|endoftext|> a<|startoftext|>b <|ENDOFTEXT|>", "É ́a", "don't'll  we'd x́. é. Zé, 9.9. $9,", "İI ΑΣ Σ. AΣ.", "\x85 q\x85r ª. x²,"]
     whole = Tokenizer.from_file(tokenizer).encode_batch(odd, add_special_tokens=False)
     assert [x.tolist() for x in tokens.Encoder(tokenizer).encode(odd)] == [e.ids for e in whole]
+
+
+def test_ids_of_other_tokenizers_and_widths(spark, tokenizer, tmp_path):
+    from tokenizers import Tokenizer
+
+    # Made-up texts. The second tokenizer keeps case and white space; the third has an id that needs more than 16 bits.
+    other, wide = os.path.join(os.path.dirname(tokenizer), "byte_bpe_50k.json"), str(tmp_path / "wide.json")
+    settings = json.loads(Path(tokenizer).read_text())
+    last = settings["model"]["vocab"].pop("zz</w>", None) or settings["model"]["vocab"].pop(next(reversed(settings["model"]["vocab"])))
+    settings["model"]["merges"] = []
+    settings["model"]["vocab"]["\u0142</w>"] = 70_000 + last
+    Path(wide).write_text(json.dumps(settings))
+    texts = ["Two  Words\nand more", None, "", "x y z", "don't 12"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [tokens.id_type(t, 2).itemsize for t in (tokenizer, other, wide)] == [2, 2, 4]
+    for file in (tokenizer, other, wide):
+        own = Tokenizer.from_file(file)
+        found = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in tokens.token_files(docs, file).collect()}
+        assert found == {i: [*own.encode(t or "", add_special_tokens=False).ids, 2] for i, t in enumerate(texts)}
