@@ -3,14 +3,14 @@
 Runs of ``length`` words are the edges of a De Bruijn graph over the corpus.
 Neighbouring edges of a document that share a minimizer (the least hash among
 their shorter word grams) travel as one compacted piece, dealt out by that
-minimizer, so equal edges meet wherever they occur. Each edge seen before gets
+minimizer, so equal edges meet wherever they occur. Edges of a phrase that many
+documents share are dealt out one by one instead. Each edge seen before gets
 the coordinates of its first occurrence. Pieces that follow each other both in
 the document and at the source are then joined into maximal repeated spans.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +24,8 @@ from podium.llm.words import parts, sequence_hashes, sliding, within_text, word_
 
 #: Words in the grams among which a minimizer is chosen.
 GRAM = 8
+#: Of one document in ``PART``, the share that must have a minimizer for its edges to be dealt out one by one.
+FREQUENT, PART = 0.01, 64
 #: Stands for a NULL doc_id, which comes first.
 NO_ID = -(1 << 63)
 PIECE = "anchor long, doc long, twin long, start int, edges binary, source_doc long, source_start int, n int"
@@ -36,8 +38,35 @@ def _runs(breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.append(first, len(breaks)))
 
 
+def _minimizers(words: np.ndarray, length: int) -> np.ndarray:
+    return sliding(sequence_hashes(words, GRAM), length - GRAM + 1, np.minimum)
+
+
+def _frequent(docs: DataFrame, length: int) -> np.ndarray:
+    """Minimizers of phrases that many documents share, from a part of the documents.
+
+    They only decide which task an edge goes to, never whether it is a repeat.
+    At most 1 / ``FREQUENT`` times as many as a document has on average.
+    """
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in parts(b)):
+            words, counts = word_hashes(part["text"])
+            inside = within_text(counts, length)
+            owner = np.repeat(np.arange(len(counts)), counts)[: len(inside)][inside]
+            each = np.unique(np.stack([owner.astype(np.uint64), _minimizers(words, length)[inside]]), axis=1)[1] if inside.any() else np.empty(0, np.uint64)
+            yield pa.RecordBatch.from_arrays([pa.array(each.view(np.int64))], ["anchor"])
+
+    some = docs.where(F.pmod(F.xxhash64("doc", "twin"), F.lit(PART)) == 0)
+    held = some.select("text").mapInArrow(found, "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("docs"))
+    many = some.agg(F.greatest(F.count(F.lit(1)) * FREQUENT, F.lit(4)).alias("many"))
+    rows = held.join(F.broadcast(many), F.col("docs") > F.col("many")).select("anchor").toPandas()
+    return np.sort(rows["anchor"].to_numpy(np.int64).view(np.uint64))
+
+
 def _pieces(docs: DataFrame, length: int) -> DataFrame:
     """The edges of all documents as pieces; those seen before within a batch are told apart already, as repeats."""
+    frequent = _frequent(docs, length)
 
     def cut(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         doc, twin = part["doc"].to_numpy(), part["twin"].to_numpy()
@@ -48,7 +77,8 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
         begin, owner = np.cumsum(counts) - counts, np.repeat(np.arange(len(counts)), counts)[: len(inside)][inside]
         start = (np.arange(len(inside))[inside] - begin[owner]).astype(np.int32)
         edge = sequence_hashes(words, length)[inside]
-        anchor = sliding(sequence_hashes(words, GRAM), length - GRAM + 1, np.minimum)[inside]
+        anchor = _minimizers(words, length)[inside]
+        anchor = np.where(np.isin(anchor, frequent), edge, anchor)
         _, first, same = np.unique(edge, return_index=True, return_inverse=True)
         source = first[same]
         again = (doc[owner[source]] != doc[owner]) | (twin[owner[source]] != twin[owner]) | (start[source] != start)
@@ -57,8 +87,8 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
         new[1:] = (owner[1:] != owner[:-1]) | (again[1:] != again[:-1]) | (shift[1:] != shift[:-1]) | (~again[1:] & (anchor[1:] != anchor[:-1]))
         new[1:] |= again[1:] & (owner[source[1:]] != owner[source[:-1]])
         at, n = _runs(new)
-        low, repeat = (edge & np.uint64(0xFFFFFFFF)).astype(np.uint32), again[at]
-        edges = [None if r else low[a:a + m].tobytes() for a, m, r in zip(at, n, repeat)]
+        repeat = again[at]
+        edges = [None if r else edge[a:a + m].tobytes() for a, m, r in zip(at, n, repeat)]
         key = np.where(repeat, edge[at], anchor[at]).view(np.int64)  # repeats only pass through, evenly dealt
         arrays = [key, doc[owner[at]], twin[owner[at]], start[at], pa.array(edges, pa.binary()), doc[owner[source[at]]], start[source[at]], n.astype(np.int32)]
         yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], [x.split()[0] for x in PIECE.split(", ")])
@@ -77,7 +107,7 @@ def _seen_before(pieces: DataFrame) -> DataFrame:
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Pieces come by anchor, then by document: what is new within an anchor is a first occurrence.
-        held, known = None, [np.empty(0, t) for t in (np.uint32, np.int64, np.int64, np.int32)]
+        held, known = None, [np.empty(0, t) for t in (np.uint64, np.int64, np.int64, np.int32)]
         for batch in batches:
             if not len(batch):
                 continue
@@ -88,15 +118,15 @@ def _seen_before(pieces: DataFrame) -> DataFrame:
             rows = np.flatnonzero(~told)
             if not len(rows):
                 continue
-            edge = np.frombuffer(b"".join(batch["edges"].drop_null().to_pylist()), np.uint32)
+            edge = np.frombuffer(b"".join(batch["edges"].drop_null().to_pylist()), np.uint64)
             row = np.repeat(rows, n[rows])
             place = start[row] + np.arange(len(row), dtype=np.int32) - np.repeat(np.cumsum(n[rows]) - n[rows], n[rows]).astype(np.int32)
-            group = np.cumsum(np.diff(anchor[row], prepend=anchor[row[0]]) != 0).astype(np.uint64)
+            group = np.cumsum(np.diff(anchor[row], prepend=anchor[row[0]]) != 0)
             # The edges already known for the anchor that the last batch ended in go first.
             carried = known if held == anchor[row[0]] else [k[:0] for k in known]
             values = [np.concatenate(x) for x in zip(carried, (edge, doc[row], twin[row], place))]
-            group = np.concatenate([np.zeros(len(carried[0]), np.uint64), group])
-            _, first, same = np.unique((group << np.uint64(32)) | values[0], return_index=True, return_inverse=True)
+            group = np.concatenate([np.zeros(len(carried[0]), np.int64), group])
+            _, first, same = np.unique(values[0], return_index=True, return_inverse=True)
             last = first[group[first] == group[-1]]
             held, known = anchor[row[-1]], [v[np.sort(last)] for v in values]
             source = first[same][len(carried[0]):]

@@ -5,7 +5,11 @@ from __future__ import annotations
 from collections import defaultdict
 from itertools import combinations
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from podium.llm import lines, near, passages
+from podium.llm.words import sequence_hashes, word_hashes
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -87,3 +91,16 @@ def test_repeated_and_null_ids(odd_docs):
 
 def test_no_documents(no_docs):
     assert passages.drop_repeated_passages(no_docs).count() == near.link_near_duplicates(no_docs).count() == lines.drop_common_lines(no_docs).count() == 0
+
+
+def test_a_phrase_that_all_documents_share_removes_nothing_else(spark):
+    # A made-up phrase whose hash is so small that it is the minimizer of every run around it.
+    phrase = min((" ".join(f"a{i}b{j}" for j in range(8)) for i in range(20_000)), key=lambda p: sequence_hashes(word_hashes(pa.array([p]))[0], 8)[0])
+    own = F.concat_ws(" ", F.transform(F.sequence(F.lit(0), F.lit(11)), lambda i: F.concat_ws("x", F.col("id"), i)))
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat_ws(" ", own, F.lit(phrase), F.reverse(own)).alias("text"))
+    for some in (docs, docs.where("doc_id < 200")):
+        found = passages.drop_repeated_passages(some).agg(F.sum("n_words"), F.sum("n_removed")).first()
+        assert tuple(found) == (32 * some.count(), 0)
+    again = docs.unionByName(docs.where("doc_id % 1000 = 0").withColumn("doc_id", F.col("doc_id") + 100_000))
+    gone = passages.drop_repeated_passages(again).where("n_removed > 0").select("doc_id", "n_removed").collect()
+    assert sorted(map(tuple, gone)) == [(100_000 + i, 32) for i in range(0, 60_000, 1000)]
