@@ -17,6 +17,8 @@ from podium.llm.common import SPACES, set_aside, staged
 
 #: Bits of the seeded draw that choose a bucket: the cut is found from bucket sums, then inside one bucket.
 BUCKET_BITS = 14
+#: Parts that the documents of a source are dealt out in.
+SPREAD = 64
 
 
 def word_count(text):
@@ -63,10 +65,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0, se
 
     sums = slim.groupBy("source", "bucket").agg(F.sum("size").alias("size"))
     targets = source_targets(sums.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_epochs)
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    plan = staged(
-        targets.withColumn("whole", epochs).withColumn("rest", F.round(F.col("target") - F.col("whole") * F.col("source_size")).cast("long")), "mix-targets"
-    )
+    # Whole words first, then whole repetitions: the rest is always less than the source.
+    words = targets.withColumn("words", F.round("target").cast("long"))
+    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("words") / F.col("source_size"))).otherwise(0)
+    plan = staged(words.withColumn("whole", epochs).withColumn("rest", F.col("words") - F.col("whole") * F.col("source_size")).drop("words"), "mix-targets")
 
     rests = plan.select(F.col("source").alias("_s"), "rest")
 
@@ -86,7 +88,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, max_epochs: float = 3.0, se
     # A source without a cut takes its whole repetitions only.
     more = F.coalesce(F.col("draw") < F.col("cut"), F.lit(False)).cast("long")
     part = F.when(F.col("draw") == F.col("cut"), F.least("left", "size")).otherwise(0)
-    taken = rows.join(plan, F.col("source").eqNullSafe(F.col("_s"))).withColumn("copies", F.col("whole") + more).withColumn("part", part)
+    # Each source's plan stands once for every part of its documents, so that a large source is spread over many tasks.
+    plan = plan.withColumn("_p", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    own = F.col("source").eqNullSafe(F.col("_s")) & (F.pmod("draw", F.lit(SPREAD)).cast("int") == F.col("_p"))
+    taken = rows.join(plan, own).withColumn("copies", F.col("whole") + more).withColumn("part", part)
     taken = taken.withColumn("taken", F.col("copies") * F.col("size") + F.col("part"))
     return restore(taken, ["size", "source_size", "target", "copies", "part", "taken"])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +29,39 @@ def test_targets_are_met_and_capped(docs, odd_docs, no_docs):
     assert mix.mix_sources(odd_docs, mix.cycled_weights(odd_docs)).count() == 5 and mix.mix_sources(no_docs, weights).count() == 0
 
 
+def filled(sizes: list[int], weights: list[int], most: int) -> list[float]:
+    """Targets by clamping sources at ``most`` times their size and sharing the rest again until none is above."""
+    targets, full = [0.0] * len(sizes), set()
+    while len(full) < len(sizes):
+        rest = sum(sizes) - sum(most * sizes[i] for i in full)
+        free = [i for i in range(len(sizes)) if i not in full]
+        for i in free:
+            targets[i] = rest * weights[i] / sum(weights[i] for i in free)
+        over = [i for i in free if targets[i] > most * sizes[i]]
+        if not over:
+            break
+        for i in over:
+            targets[i] = float(most * sizes[i])
+            full.add(i)
+    return targets
+
+
+def test_any_source_size_meets_its_target_to_the_word(spark):
+    rng = random.Random(6)
+    for most, sizes in ((3, [5, 9, 14]), (3, [5, 9, 14, *(rng.randint(1, 400) for _ in range(60))]), (1, [rng.randint(1, 50) for _ in range(30)])):
+        rows, weights = [], [i % 3 + 1 for i in range(len(sizes))]
+        for source, size in enumerate(sizes):
+            while size:
+                words = rng.randint(1, size)
+                rows.append((len(rows), "w " * words, f"{source:03}"))
+                size -= words
+        docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+        mixed = mix.mix_sources(docs, mix.cycled_weights(docs), most).groupBy("source").agg(F.first("target").alias("target"), F.sum("taken").alias("taken"))
+        found = sorted(map(tuple, mixed.collect()))
+        for (_, target, taken), expected in zip(found, filled(sizes, weights, most), strict=True):
+            assert abs(target - expected) < 1e-6 and abs(taken - expected) <= 1
+
+
 def test_codes_round_trip_within_their_limit():
     rng = np.random.default_rng(4)
     for n in (1, 2, 7, 3000):
