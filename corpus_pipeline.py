@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm import decontaminate, language, mix, near, tokens
-from podium.llm.common import staged
+from podium.llm.common import set_aside, staged
 from podium.sources.tables import read_table
 
 #: Words that a document must share with a benchmark item, in a row, to be dropped. Shorter items, such as
@@ -22,28 +22,31 @@ PASSAGE_WORDS = 8
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents written in a language, known or not; only texts that are NULL or have no letter go."""
-    found = language.identify(docs, language.train(docs), into="_language")
-    return found.where("_language.lang is null or _language.lang != 'und'").drop("_language")
+    rows, restore = set_aside(docs, ["doc_id", "text", "lang"])
+    found = language.identify(rows, language.train(rows), into="_language")
+    return restore(found.where("_language.lang is null or _language.lang != 'und'"), [])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of repeated rows."""
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("_id")
-    kept = near.link_near_duplicates(docs).where("kept").select(key).distinct()
-    rows = docs.select("*", key, F.xxhash64("text").alias("_text")).join(kept, "_id", "left_semi")
-    return rows.dropDuplicates(["_id", "_text"]).drop("_id", "_text")
+    rows, restore = set_aside(docs, ["doc_id", "text"])
+    kept = near.link_near_duplicates(rows).where("kept").select(key).distinct()
+    rows = rows.select("*", key, F.xxhash64("text").alias("_text")).join(kept, "_id", "left_semi")
+    return restore(rows.dropDuplicates(["_id", "_text"]), [])
 
 
-def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents that hold no passage of a benchmark item: 10 words in a row, or a whole item of ``PASSAGE_WORDS`` to 9."""
-    items = decontaminate.passages_only(read_table(spark, root, "benchmark"), PASSAGE_WORDS)
-    found = decontaminate.mark_contaminated(docs, items)
-    return found.where("not contaminated").select(docs.columns)
+def benchmark_passages(spark: SparkSession, docs: DataFrame, root: str, least: int = PASSAGE_WORDS) -> DataFrame:
+    """Keep documents that hold no passage of a benchmark item: 10 words in a row, or a whole item of ``least`` to 9."""
+    rows, restore = set_aside(docs, ["doc_id", "text"])
+    items = decontaminate.passages_only(read_table(spark, root, "benchmark"), least)
+    return restore(decontaminate.mark_contaminated(rows, items).where("not contaminated"), [])
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Repeat documents so that the sources reach their shares of the mix, weighing 1, 2, 3 in turn."""
-    return mix.repeated(mix.mix_sources(docs, mix.cycled_weights(docs))).select(docs.columns)
+    rows, restore = set_aside(docs, ["doc_id", "text", "source"])
+    return restore(mix.repeated(mix.mix_sources(rows, mix.cycled_weights(rows))), [])
 
 
 def token_files(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
