@@ -20,3 +20,16 @@ def test_short_benchmark_answers_drop_no_document(spark, tmp_path):
     texts = ["yes yes yes yes yes yes yes yes yes yes yes", "in New York, yes, the red hill", f"asked {eight} today", f"a {chinese} b", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.benchmark_passages(spark, docs, str(tmp_path)).collect()} == {0, 1, 4}
+
+
+def test_every_stage_keeps_columns_of_any_name(spark, tmp_path):
+    # Made-up documents; the extra columns have names that stages use inside or for their results.
+    names = ["_id", "_text", "_language", "size", "target", "n_words", "other", "copies", "part", "taken", "kept", "contaminated", "component", "a.b"]
+    spark.createDataFrame([(1, "a question that no document has in it at all")], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [" ".join(f"{kind}{i}word{j}" for j in range(30)) for i, kind in enumerate("abcdefgh")]
+    rows = [(i, t, "en", None, *(f"{n} {i}" for n in names)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", "lang string", "source string", *(f"`{n}` string" for n in names)]))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, str(tmp_path))
+        assert found.columns == docs.columns and sorted(map(tuple, found.collect())) == rows
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == len(rows)
