@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.common import set_aside, staged
-from podium.llm.words import parts, sequence_hashes, sliding, within_text, word_hashes
+from podium.llm.words import STEP, mixed, parts, sequence_hashes, sliding, within_text, word_hashes
 
 #: Words in the grams among which a minimizer is chosen.
 GRAM = 8
@@ -89,14 +89,15 @@ def _pieces(docs: DataFrame, length: int) -> DataFrame:
         at, n = _runs(new)
         repeat = again[at]
         edges = [None if r else edge[a:a + m].tobytes() for a, m, r in zip(at, n, repeat)]
-        key = np.where(repeat, edge[at], anchor[at]).view(np.int64)  # repeats only pass through, evenly dealt
+        even = mixed(doc[owner[at]].view(np.uint64) * STEP + start[at].astype(np.uint64))
+        key = np.where(repeat, even, anchor[at]).view(np.int64)  # repeats only pass through, evenly dealt
         arrays = [key, doc[owner[at]], twin[owner[at]], start[at], pa.array(edges, pa.binary()), doc[owner[source[at]]], start[source[at]], n.astype(np.int32)]
         yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], [x.split()[0] for x in PIECE.split(", ")])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by([("doc", "ascending"), ("twin", "ascending")])
-            for part in parts(batch, most=4 << 20):
+            for part in parts(batch, most=2 << 20):
                 yield from cut(part)
 
     return docs.mapInArrow(pieces, PIECE)

@@ -109,35 +109,40 @@ class Encoder:
 
     def _new_words(self, words: list[bytes]) -> list[bytes]:
         """The ids of each word as 32-bit integers."""
-        split, rest = [], {}
+        out, odd, pieces, tokenize = [], [], self.pieces, self.model.tokenize
         for word in words:
-            head, tail = word if word.isalpha() else word.rstrip(MARKS), b""
-            if head is word and word.isalpha():  # ASCII letters only, the most frequent case
-                head = word.lower()
-            elif b"<|" not in word and (head[-1:].isalnum() or head.decode()[-1:].isalpha()):
-                head, tail = head.lower(), word[len(head):]
-            else:  # a special token's string counts only as it is written
-                head = word
-            for piece in (head, tail):
-                if piece not in self.pieces and not self._letters(piece):
-                    rest[piece] = None
-            split.append((head, tail))
+            if word.isalpha():  # ASCII letters only, the most frequent case
+                head, tail = word.lower(), b""
+            else:
+                head = word.rstrip(MARKS)
+                tail = word[len(head):]
+                if b"<|" in word or not (head[-1:].isalnum() or head.decode()[-1:].isalpha()):
+                    head, tail = word, b""  # a special token's string counts only as it is written
+                else:
+                    head = head.lower()
+            ids = pieces.get(head)
+            if ids is None and (letters := self._letters(head)):
+                ids = pieces[head] = array("I", [t.id for t in tokenize(letters)]).tobytes()
+            if ids is None or tail not in pieces:
+                odd.append((len(out), head, tail))
+            out.append(ids + pieces.get(tail, b"") if ids else b"")
+        rest = list({piece for _, *both in odd for piece in both if piece not in pieces})
         whole = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
-        self.pieces.update(zip(rest, (array("I", e.ids).tobytes() for e in whole)))
-        return [self.pieces[head] + self.pieces[tail] for head, tail in split]
-
-    def _letters(self, piece: bytes) -> bool:
-        """Encode ``piece`` by the model alone if it is all letters, with nothing to normalise or split."""
+        pieces.update(zip(rest, (array("I", e.ids).tobytes() for e in whole)))
+        for at, head, tail in odd:
+            out[at] = pieces[head] + pieces[tail]
+        return out
+
+    @staticmethod
+    def _letters(piece: bytes) -> str:
+        """``piece`` as the model takes it if it is all letters, with nothing else to normalise or split; else nothing."""
         text = piece.decode()
         if piece.isalpha():
-            tokens = self.model.tokenize(text.lower())
-        else:
-            low = text.lower()
-            if not (low.isalpha() and "\u03a3" not in text and unicodedata.is_normalized("NFC", text)):
-                return False
-            tokens = self.model.tokenize(low.encode().decode("latin-1").translate(BYTE_CHARS))
-        self.pieces[piece] = array("I", [t.id for t in tokens]).tobytes()
-        return True
+            return text.lower()
+        low = text.lower()
+        if not (low.isalpha() and "\u03a3" not in text and unicodedata.is_normalized("NFC", text)):
+            return ""
+        return low.encode().decode("latin-1").translate(BYTE_CHARS)
 
 
 @functools.lru_cache(1)
