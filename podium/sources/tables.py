@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(root: str, name: str, suffix: str = ".parquet") -> str:
@@ -24,12 +25,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    """Names of the versions in a zone folder, complete or not, oldest first."""
+def _versions(spark: SparkSession, path: str, start: str = "version-") -> list[str]:
+    """Names of the versions in a zone folder, or of other folders that begin with ``start``, complete or not, oldest first."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
     names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
-    return sorted(n for n in names if n.startswith("version-"))
+    return sorted(n for n in names if n.startswith(start))
 
 
 def write_zone(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
@@ -51,10 +52,41 @@ def write_zone(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> st
     return version
 
 
+def _newest(spark: SparkSession, path: str) -> tuple[str | None, list[str]]:
+    """Folder of the newest complete version of a zone, if it has any, and those of complete additions to it."""
+    names = (v for v in reversed(_versions(spark, path)) if is_complete(spark, f"{path}/{v}"))
+    version = next(names, None)
+    if version is None:
+        return None, []
+    added = _versions(spark, path, f"added-{version}-")
+    return f"{path}/{version}", [f"{path}/{a}" for a in added if is_complete(spark, f"{path}/{a}")]
+
+
 def read_zone(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version of a zone folder, or the folder itself if it has no versions."""
-    complete = (f"{path}/{v}" for v in reversed(_versions(spark, path)) if is_complete(spark, f"{path}/{v}"))
-    return spark.read.parquet(next(complete, path))
+    """The newest complete version of a zone folder with all additions to it, or the folder itself if it has no versions."""
+    version, added = _newest(spark, path)
+    if not added:
+        return spark.read.parquet(version or path)
+    rows = spark.read.parquet(version)
+    return rows.unionByName(spark.read.parquet(*added).select(*(F.col(f"`{c}`") for c in rows.columns)))
+
+
+def add_to_zone(df: DataFrame, path: str) -> None:
+    """Add rows to the newest complete version of the zone ``path``; readers see all of them or none.
+
+    No row there is written again. ``df`` may have more columns than the
+    zone, for :func:`read_additions`. A new version starts without additions.
+    """
+    version, _ = _newest(df.sparkSession, path)
+    if version is None:
+        raise ValueError(f"{path} has no complete version to add to")
+    df.write.parquet(f"{path}/added-{version.rsplit('/', 1)[1]}-{uuid.uuid4().hex[:8]}")
+
+
+def read_additions(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows added to the newest version of the zone ``path``, with all their columns; None if there are none."""
+    _, added = _newest(spark, path)
+    return spark.read.parquet(*added) if added else None
 
 
 def append_zone(df: DataFrame, path: str) -> None:

@@ -24,6 +24,7 @@ from podium.streaming.runner import (
     snapshot_writer,
     table_messages,
 )
+from podium.streaming.windows import count_windows, read_windows
 
 MESSAGE_KEEP = ("topic", "partition", "offset", "kafka_ts", "key", "value")
 
@@ -83,15 +84,6 @@ def enrich_messages(messages: DataFrame, bio: DataFrame, path: str, checkpoint:
     append_files(out, path, checkpoint)
 
 
-def windowed_medal_counts(messages: DataFrame, path: str, checkpoint: str, lateness_hours: int = 2) -> None:
-    """Messages per (hour window of event time, sport, medal), admitting lag up to ``lateness_hours``."""
-    parsed = parsed_stream(messages)
-    admitted = parsed.where(F.col("et").isNotNull() & (seconds_between(F.col("kafka_ts"), F.col("et")) <= lateness_hours * 3600))
-    counts = admitted.groupBy(F.window("et", "1 hour").alias("w"), "sport", "medal").agg(F.count(F.lit(1)).alias("messages"))
-    out = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sport", "medal", "messages")
-    run_foreach(out, snapshot_writer(path), checkpoint, mode="complete")
-
-
 def late_messages(messages: DataFrame, path: str, checkpoint: str, max_lag_seconds: int = 3600) -> None:
     """Append messages whose event time lags broker time by more than ``max_lag_seconds``."""
     parsed = parsed_stream(messages)
@@ -199,8 +191,8 @@ def stream_enrich_messages(spark: SparkSession, root: str) -> DataFrame:
 def stream_windowed_medal_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly event-time medal message counts with two hours of lateness admitted."""
     out, ck = _run(spark, "messages-windows")
-    windowed_medal_counts(table_messages(spark, root), out, ck)
-    return read_zone(spark, out)
+    count_windows(parsed_stream(table_messages(spark, root)), out, ck)
+    return read_windows(spark, out)
 
 
 def stream_late_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -11,9 +11,10 @@ from podium.session import run_dir
 from podium.sources.sinks import Sink
 from podium.sources.tables import read_zone
 from podium.streaming.enriched import publish_snapshots
-from podium.streaming.messages import archive_messages, distinct_results, quarantine_invalid
+from podium.streaming.messages import archive_messages, distinct_results, parsed_stream, quarantine_invalid
 from podium.streaming.runner import batch_writer, file_messages, read_batches, run_foreach, table_messages
 from podium.streaming.sessions import run_sessions
+from podium.streaming.windows import count_windows, read_windows
 
 GAP_MICROS = 30 * 60 * 1_000_000
 
@@ -160,3 +161,32 @@ def test_a_stream_stopped_inside_a_batch_loses_and_repeats_nothing(spark):
         run_foreach(stream(), stopped, f"{base}/ck")
     run_foreach(stream(), write, f"{base}/ck")
     assert sorted(r.offset for r in read_batches(spark, f"{base}/out").collect()) == list(range(60))
+
+
+def test_windows_are_written_once_they_close_and_leave_the_state(spark):
+    base = run_dir(spark, "test-windows")
+    src, out, ck = f"{base}/src", f"{base}/out", f"{base}/ck"
+    rng, rows = random.Random(3), []
+    for hour in range(12):
+        for i in range(40):
+            lag = rng.choice([0, 5, 3000, 7000, 9000])
+            sent = hour * 3600 + i * 80
+            at = max(0, sent - lag)
+            body = f'{{"athlete_id": 1, "sport": "S{i % 2}", "medal": null, "timestamp": "2026-02-06 {at // 3600:02d}:{at // 60 % 60:02d}:{at % 60:02d}"}}'
+            rows.append((hour, ("t", i % 3, hour * 40 + i, sent, None, body), at if sent - at <= 7200 else None, f"S{i % 2}"))
+    for first in (0, 5, 8):
+        for hour in range(first, {0: 5, 5: 8, 8: 12}[first]):
+            part = spark.createDataFrame([r[1] for r in rows if r[0] == hour], "topic string, partition int, offset long, s long, key string, value string")
+            stamp = F.to_timestamp(F.lit("2026-02-06 00:00:00")) + F.make_dt_interval(secs=F.col("s"))
+            part.withColumn("kafka_ts", stamp).drop("s").coalesce(1).write.parquet(f"{src}/hour{hour:02}")
+        count_windows(parsed_stream(file_messages(spark, src + "/*", max_files_per_trigger=1)), out, ck)  # stopped and started again each time
+        expected = {}
+        for hour, _, at, sport in rows:
+            if hour < {0: 5, 5: 8, 8: 12}[first] and at is not None:
+                expected[at // 3600, sport] = expected.get((at // 3600, sport), 0) + 1
+        found = read_windows(spark, out).select(F.hour("window_start"), "sport", "messages").collect()
+        assert sorted(map(tuple, found)) == sorted((*k, n) for k, n in expected.items())
+    closed = spark.read.parquet(f"{out}/closed")
+    assert closed.select("window_start", "sport").distinct().count() == closed.count() == 2 * 9
+    open_windows = spark.read.parquet(f"{out}/open").groupBy("batch").agg(F.countDistinct("window_start").alias("n")).collect()
+    assert len(open_windows) == 12 and max(r.n for r in open_windows) <= 4
