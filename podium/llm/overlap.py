@@ -210,7 +210,9 @@ def _links(docs: DataFrame, members: DataFrame, size: int, percent: int, block:
     cells = F.transform(F.sequence(F.lit(0), "last"), lambda b: F.struct(F.least(b, "block").alias("i"), F.greatest(b, "block").alias("j")))
     members = members.join(blocks, "family").withColumn("block", own).withColumn("cells", cells)
     members = members.select(F.col("doc_id").alias("_id"), F.col("set"), "family", "block", "cells")
-    wanted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members, F.col("doc_id").eqNullSafe(F.col("_id")))
+    # The members grow with the documents, so they are never broadcast.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    wanted = texts.join(members.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id")))
 
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for b in batches for p in parts(b)):
