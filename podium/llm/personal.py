@@ -35,7 +35,7 @@ DIGITS = re.compile(r"[^0-9]+")
 SPACE = frozenset(" \t\n\x0b\f\r")
 TELLING = re.compile(r"[0-9@]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-#: Characters of a word that the tagger reads; longer words, such as links and markup, are cut into parts first.
+#: Longer words, such as links and markup, are cut into parts, each read to its end.
 LONG = 60
 PART = re.compile(r"[A-Za-z0-9._%+()@-]+")
 
@@ -116,8 +116,8 @@ def _neighbour(text: str, at: int, step: int) -> list[tuple[int, int]]:
 
 
 def features(word: str) -> list[str]:
-    """Shape, digit count, ends and check digits of a word; the rest of one over ``LONG`` characters adds nothing."""
-    word = word[:LONG].strip(",;")
+    """Shape, digit count, ends and check digits of a word."""
+    word = word.strip(",;")
     shape = re.sub(r"([A-Za-z9])\1+", r"\1", re.sub("[0-9]", "9", re.sub(r"[^\W\d_]", "a", word)))
     digits = DIGITS.sub("", word)
     out = [f"shape {shape[:20]}", f"digits {len(digits)}", f"first {shape[:1]}", f"marks {re.sub('[a9]', '', shape)[:8]}"]

@@ -63,6 +63,11 @@ def test_long_words_are_read_to_their_end():
         assert [(kind, text[a:b]) for kind, a, b, _ in found] == [wanted]
 
 
+def test_features_read_a_long_part_to_its_end():
+    assert personal.features("a" * 70 + "1" * 12) != personal.features("a" * 70)
+    assert "digits 12" in personal.features("a" * 70 + "1" * 12)
+
+
 def test_checksums_tell_real_tokens():
     body = "a1B2" * 7 + "xy"
     good = f"key ghp_{body}{credentials.checksum(body)} end"
