@@ -62,6 +62,12 @@ def _newest(spark: SparkSession, path: str) -> tuple[str | None, list[str]]:
     return f"{path}/{version}", [f"{path}/{a}" for a in added if is_complete(spark, f"{path}/{a}")]
 
 
+def zone_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders that :func:`read_zone` reads now: the newest complete version and the additions to it, if there are any."""
+    version, added = _newest(spark, path)
+    return [version, *added] if version else []
+
+
 def read_zone(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of a zone folder with all additions to it, or the folder itself if it has no versions."""
     version, added = _newest(spark, path)
