@@ -31,42 +31,34 @@ def to_message_frame(df: DataFrame, key: Column | None = None) -> DataFrame:
 def is_json_object(value: Column) -> Column:
     """True when the text is one complete JSON object."""
     # As the first of two array elements, a body with anything after its object gives another count.
-    alone = F.from_json(F.concat(F.lit("["), value, F.lit(",1]")), "array<string>", {"allowSingleQuotes": "false"})
-    return F.json_object_keys(value).isNotNull() & F.coalesce(F.size(alone) == 2, F.lit(False))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    alone = F.from_json(F.concat(F.lit("["), value, F.lit(",1]")), "array<string>", strict)
+    return value.rlike(r"^[ \t\r\n]*\{") & F.coalesce(F.size(alone) == 2, F.lit(False))
 
 
-def parse_result_body(value: Column) -> Column:
-    """Parse a result body with the declared schema into a struct.
+def parse_result_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset", "kafka_ts")) -> DataFrame:
+    """Messages with their body parsed by the declared schema into athlete_id, sport, medal, timestamp.
 
     athlete_id is kept only for a JSON integer inside signed 32 bits; text
     members give their decoded text, or the JSON text of any other value.
     A body that is not one complete JSON object gives NULL in every field.
+    ``timestamp_millis`` is the timestamp if it is a JSON integer.
     """
-    as_text = F.from_json(value, "athlete_id string, sport string, medal string, timestamp string")
-    as_long = F.from_json(value, "athlete_id long, timestamp long")
-    raw_id = as_long["athlete_id"]
-    good_id = F.when((raw_id >= _INT32_MIN) & (raw_id <= _INT32_MAX), raw_id.cast("int"))
-    ok = is_json_object(value)
-    return F.struct(
-        F.when(ok, good_id).alias("athlete_id"),
-        F.when(ok, as_text["sport"]).alias("sport"),
-        F.when(ok, as_text["medal"]).alias("medal"),
-        F.when(ok, as_text["timestamp"]).alias("timestamp"),
-        F.when(ok, as_long["timestamp"]).alias("timestamp_millis"),
-    )
-
-
-def parse_result_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset", "kafka_ts")) -> DataFrame:
-    """Messages with their body parsed into athlete_id, sport, medal, timestamp."""
-    body = parse_result_body(F.col("value")).alias("body")
-    return messages.select(*keep, body).select(
-        *keep,
-        "body.athlete_id",
-        "body.sport",
-        "body.medal",
-        "body.timestamp",
-        "body.timestamp_millis",
+    value = F.col("value")
+    read = F.struct(
+        F.coalesce(is_json_object(value), F.lit(False)).alias("_ok"),
+        F.from_json(value, "sport string, medal string, timestamp string").alias("_text"),
+        F.from_json(value, "athlete_id long, timestamp long").alias("_long"),
     )
+    # As a generated row the bodies are read once; in a projection each field would read them again.
+    rows = messages.select(*keep, F.inline(F.array(read)))
+    raw_id = F.col("_long.athlete_id")
+    fields = {
+        "athlete_id": F.when(raw_id.between(_INT32_MIN, _INT32_MAX), raw_id.cast("int")),
+        **{c: F.col(f"_text.{c}") for c in ("sport", "medal", "timestamp")},
+        "timestamp_millis": F.col("_long.timestamp"),
+    }
+    return rows.select(*keep, *(F.when(F.col("_ok"), field).alias(name) for name, field in fields.items()))
 
 
 def event_time(timestamp_text: Column, timestamp_millis: Column) -> Column:

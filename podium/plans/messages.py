@@ -91,7 +91,8 @@ def approx_top_message_athletes(spark: SparkSession, root: str, k: int = 20, min
     """
     ids = parse_result_messages(messages(spark, root), keep=()).select("athlete_id").where(F.col("athlete_id").isNotNull())
     counts = ids.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("est_messages"))
-    total = ids.agg(F.count(F.lit(1)).alias("n")).withColumn("_k", F.lit(1))
+    # Both uses of the counts share one shuffle, so the bodies are read once.
+    total = counts.agg(F.sum("est_messages").alias("n")).withColumn("_k", F.lit(1))
     # The total is one row, so broadcasting it is safe at any scale.
     shared = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
     top = shared.where(F.col("est_messages") >= F.lit(min_share) * F.col("n")).orderBy(F.desc("est_messages"), "athlete_id").limit(k)

@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import diff, duckdb_rows
 from podium.plans import athletes, database, lake, landing, messages, profile, results
-from podium.streaming import enriched, messages as streams, sessions
+from podium.streaming import enriched, messages as streams, sessions, silence
 
 PLANS_SQL = Path(lake.__file__).parent / "sql"
 STREAM_SQL = Path(streams.__file__).parent / "sql"
@@ -72,6 +72,7 @@ CASES = [
     (streams.stream_medal_totals_by_sport, STREAM_SQL / "stream_medal_totals_by_sport.sql"),
     (streams.stream_partition_progress, STREAM_SQL / "stream_partition_progress.sql"),
     (streams.stream_enrich_messages, STREAM_SQL / "stream_enrich_messages.sql"),
+    (silence.stream_silent_athletes, STREAM_SQL / "stream_silent_athletes.sql"),
     (sessions.stream_athlete_sessions, STREAM_SQL / "stream_athlete_sessions.sql"),
     (enriched.stream_enriched_avg_stats, STREAM_SQL / "stream_enriched_avg_stats.sql"),
 ]
