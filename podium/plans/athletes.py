@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions import parsing as P
+from podium.operators.layout import along_curve, files_read
 from podium.plans.tables import RESULTS, bio_db, bronze_bio, bronze_results
 from podium.session import run_dir
 from podium.sources.tables import read_zone, write_zone
@@ -89,6 +90,18 @@ def analysis_ready_results(spark: SparkSession, root: str, lake: str | None = No
     return read_zone(spark, path)
 
 
+def store_results_for_filters(spark: SparkSession, root: str, lake: str | None = None, parts: int = 100) -> DataFrame:
+    """Typed results stored for filters on sport, country or games year, and how many files each such filter reads.
+
+    ``parts`` is the number of files; for large tables, choose it so that a
+    file holds one row group of some 128 MB.
+    """
+    path = Zones(lake or run_dir(spark, "results-for-filters")).gold("results_for_filters")
+    columns = ("sport", "country_noc", "games_year")
+    write_zone(along_curve(analysis_ready_results(spark, root), columns, parts), path)
+    return files_read(read_zone(spark, path), columns)
+
+
 def build_gap(results: DataFrame) -> DataFrame:
     """Per sport and sex, mean height and weight of medallists against other entrants, with Welch's t.
 
