@@ -67,10 +67,10 @@ def athlete_dimension(spark: SparkSession, root: str) -> DataFrame:
     return one_row_per_athlete(bronze_bio(spark, root))
 
 
-def typed_results(results: DataFrame, athletes: DataFrame) -> DataFrame:
-    """One typed row per distinct result row, with its athlete's sex, age and build where known."""
+def result_readings(results: DataFrame) -> DataFrame:
+    """One typed row per distinct result row."""
     place = P.trimmed("pos")
-    read = results.dropDuplicates().select(
+    return results.dropDuplicates().select(
         P.athlete_id("athlete_id").alias("athlete_id"),
         P.first_year("edition").alias("games_year"),
         F.upper(P.trimmed("country_noc")).alias("country_noc"),
@@ -78,6 +78,11 @@ def typed_results(results: DataFrame, athletes: DataFrame) -> DataFrame:
         F.when(place.rlike("^=?[0-9]+$"), F.ltrim(place, F.lit("=")).try_cast("int")).alias("place"),
         F.initcap(P.medal(P.trimmed("medal"))).alias("medal"),
     )
+
+
+def typed_results(results: DataFrame, athletes: DataFrame) -> DataFrame:
+    """One typed row per distinct result row, with its athlete's sex, age and build where known."""
+    read = result_readings(results)
     known = athletes.select("athlete_id", "sex", "birth_year", "height", "weight")
     age = (F.col("games_year") - F.col("birth_year")).alias("age")
     return read.join(known, "athlete_id", "left").select(*read.columns, "sex", age, "height", "weight")

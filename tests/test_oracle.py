@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.compare import diff, duckdb_rows
-from podium.plans import athletes, database, lake, landing, messages, profile, results
+from podium.plans import athletes, database, lake, landing, messages, profile, profiles, results
 from podium.streaming import enriched, messages as streams, sessions, silence
 
 PLANS_SQL = Path(lake.__file__).parent / "sql"
@@ -64,6 +64,7 @@ CASES = [
     (athletes.recover_missing_athlete_ids, PLANS_SQL / "recover_missing_athlete_ids.sql"),
     (athletes.reconcile_bio_with_database, PLANS_SQL / "reconcile_bio_with_database.sql"),
     (profile.profile_bronze_tables, PLANS_SQL / "profile_bronze_tables.sql"),
+    (profiles.publish_athlete_profiles, PLANS_SQL / "publish_athlete_profiles.sql"),
     (streams.stream_latest_result_per_athlete, STREAM_SQL / "stream_latest_result_per_athlete.sql"),
     (streams.stream_invalid_messages, STREAM_SQL / "stream_invalid_messages.sql"),
     (streams.stream_distinct_results, STREAM_SQL / "stream_distinct_results.sql"),
