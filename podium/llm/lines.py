@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from podium.llm.common import SPACE_CHARS, lower_ascii, row_key, set_aside, staged
 
+#: Lines that hold one of so many of all rows or more are joined without a shuffle.
+FREQUENT = 1000
+
 
 def drop_common_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -> DataFrame:
     """Drop each line whose key occurs in ``min_docs`` documents or more, except in the last of them.
@@ -32,9 +35,13 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 5, min_chars: int = 40) -
         keys.where(F.length("key") >= min_chars).select("doc", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2")), "lines"
     )
     holders = hashed.groupBy("h1", "h2", "doc").agg(F.lit(1).alias("one")).groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"), F.max("doc").alias("keeper"))
-    common = holders.where(F.col("n") >= min_docs).drop("n")
+    common = holders.where(F.col("n") >= min_docs)
+    # A line found in so many documents is one of FREQUENT at most, so these are sent to all tasks and their rows stay where they are.
+    often = F.col("n") * FREQUENT >= hashed.count()
+    frequent, others = F.broadcast(common.where(often).drop("n")), common.where(~often).drop("n")
+    rest = hashed.join(frequent, ["h1", "h2"], "left_anti").join(others, ["h1", "h2"])
     dropped = (
-        hashed.join(common, ["h1", "h2"]).where(F.col("doc") != F.col("keeper"))
+        hashed.join(frequent, ["h1", "h2"]).unionByName(rest).where(F.col("doc") != F.col("keeper"))
         .groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("pos").alias("gone"))
     )
     cut = rows.join(dropped, row_key() == F.col("_doc"), "left")

@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from podium.llm import lines, near, passages
@@ -18,7 +19,10 @@ def words(text):
     return (text or "").encode().split()
 
 
-def test_common_lines_stay_in_the_last_document_only(docs, texts):
+@pytest.mark.parametrize("frequent", [lines.FREQUENT, 30, 1])
+def test_common_lines_stay_in_the_last_document_only(docs, texts, frequent, monkeypatch):
+    monkeypatch.setattr(lines, "FREQUENT", frequent)
+
     def key(line):
         return line.strip(" \t\n\x0b\f\r").translate(LOWER)
 
