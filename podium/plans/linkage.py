@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.plans.athletes import CLOSE, POSSIBLE
+from podium.session import run_dir
 
 FACTS = ("name", "sex", "birth_year", "country_noc", "height", "weight")
 
@@ -29,20 +30,23 @@ def candidates(left: DataFrame, right: DataFrame) -> DataFrame:
     """
 
     def keyed(side: DataFrame, name: str) -> DataFrame:
-        person = F.struct(F.col("athlete_id").alias("id"), F.upper("name").alias("name"), *FACTS[1:])
-        people = side.where("length(name) > 0").select(person.alias(name))
-        both = [F.when(F.col(f"{name}.{c}").isNotNull(), F.xxhash64(F.lit(c), f"{name}.{c}")) for c in ("birth_year", "country_noc")]
-        parts = people.select(name, F.explode(F.array_compact(F.array(*both))).alias("also"), name_variants(F.col(f"{name}.name")).alias("v"))
+        both = F.array(*(F.when(F.col(c).isNotNull(), F.xxhash64(F.lit(c), c)) for c in ("birth_year", "country_noc")))
+        parts = side.where("length(name) > 0").select(F.col("athlete_id").alias(name), F.explode(F.array_compact(both)).alias("also"), name_variants(F.upper("name")).alias("v"))
         return parts.select(name, "also", F.explode("v").alias("v"))
 
-    pairs = keyed(left, "a").join(keyed(right, "b"), ["v", "also"])
+    def facts(side: DataFrame, name: str) -> DataFrame:
+        return side.select(F.col("athlete_id").alias(f"{name}_id"), F.struct(F.upper("name").alias("name"), *FACTS[1:]).alias(name)).hint("merge")
+
+    # Spark takes a side for as small as its compressed file, before names grow to their variants, and would broadcast it.
+    met = keyed(left, "left_id").hint("merge").join(keyed(right, "right_id"), ["v", "also"]).select("left_id", "right_id").distinct()
+    pairs = met.join(facts(left, "left"), "left_id").join(facts(right, "right"), "right_id")
 
     def agree(c: str) -> Column:
-        a, b = F.col(f"a.{c}"), F.col(f"b.{c}")
+        a, b = F.col(f"left.{c}"), F.col(f"right.{c}")
         return F.coalesce((F.abs(a - b) < CLOSE if c in POSSIBLE else a == b).cast("int"), F.lit(2))
 
     code = sum((agree(c) * 3**i for i, c in enumerate(FACTS)), F.lit(0))
-    return pairs.select(F.col("a.id").alias("left_id"), F.col("b.id").alias("right_id"), code.alias("code")).distinct()
+    return pairs.select("left_id", "right_id", code.alias("code"))
 
 
 def chances(codes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
@@ -73,7 +77,9 @@ def link_athletes(left: DataFrame, right: DataFrame, least: float = 0.5) -> Data
     ``linked_id`` and ``probability`` are NULL. Ids serve as names of rows only.
     """
     spark = left.sparkSession
-    pairs = candidates(left, right)
+    path = run_dir(spark, "athlete-pairs")
+    candidates(left, right).write.parquet(path)
+    pairs = spark.read.parquet(path)
     # At most 3 ** 6 codes.
     codes = np.array([tuple(r) for r in pairs.groupBy("code").count().collect()], dtype="int64").reshape(-1, 2)
     learned = spark.createDataFrame(list(zip(codes[:, 0].tolist(), chances(codes[:, 0], codes[:, 1]).tolist())), "code int, probability double")

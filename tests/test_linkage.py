@@ -5,7 +5,7 @@ import string
 
 from pyspark.sql import functions as F
 
-from podium.plans.linkage import link_athletes, link_quality, name_variants
+from podium.plans.linkage import candidates, link_athletes, link_quality, name_variants
 
 SCHEMA = "athlete_id long, name string, sex string, birth_year int, height double, weight double, country_noc string"
 
@@ -46,3 +46,11 @@ def test_misspelt_athletes_are_found(spark):
     assert quality.precision > 0.97 and quality.recall > 0.9, quality
     nobody = link_athletes(left.limit(0), right)
     assert nobody.count() == len(source) and nobody.where("linked_id is not null").isEmpty()
+
+
+def test_name_variants_are_never_broadcast(spark, tmp_path):
+    rows = [(i, f"person number {i}", "Male", 1950, 170.0, 70.0, "FRA") for i in range(20)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/people")
+    people = spark.read.parquet(f"{tmp_path}/people")
+    plan = candidates(people, people)._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "SortMergeJoin" in line and "also" in line], plan
