@@ -116,3 +116,22 @@ def test_sport_folders_keep_every_sport_text(spark):
     back = read_zone(spark, path)
     assert sorted((r.sport, r.v) for r in back.select("sport", "v").collect()) == sorted((r.sport, r.v) for r in df.collect())
     assert back.where(F.col("sport_folder") == "1500").select("sport").first()[0] == "1500"
+
+
+def test_pairs_of_a_frequent_id_are_shared_by_tasks(spark):
+    results = [("None", f"s{i}", None, "FRA") for i in range(100)] + [("1", "Judo", None, "FRA"), (None, "Judo", None, "FRA")]
+    bio = [("None", "Male", f"c{i}", None, None) for i in range(1000)] + [("1", "Male", "FRA", None, None)] * 2 + [(None, "Male", "FRA", None, None)] * 60
+    r, b = spark.createDataFrame(results, RESULT_SCHEMA), spark.createDataFrame(bio, BIO_SCHEMA)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        pairs = pair_join(r, b).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    frequent = [x for x in pairs if x.athlete_id == "None"]
+    assert len(pairs) - len(frequent) == 2
+    assert len({(x.sport, x.bio_country_noc) for x in frequent}) == len(frequent) == 100_000
+    assert len({x.task for x in frequent}) > 3
