@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.parsing import as_double
+from podium.functions.rows import distinct_rows
 from podium.functions.text import clean_columns, silver, truncate_cell
 from podium.operators.gold import average_by, pair_join, rollup_average, weighted_quantiles, reduce_pairs
 from podium.plans.tables import (
@@ -236,9 +237,15 @@ def enrich_results_with_bio(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- join audits
 
 def results_without_bio(spark: SparkSession, root: str) -> DataFrame:
-    """Silver result rows whose id has no silver bio row (lost by the inner join)."""
-    results, bio = silver_tables(spark, root)
-    return results.join(bio.select("athlete_id").distinct(), "athlete_id", "left_anti").select(*results.columns)
+    """Silver result rows whose id has no silver bio row (lost by the inner join).
+
+    A row is lost by its id alone, so repeats are dropped last, from the few
+    rows that are left. The ids are hashed, which spares sorting the results.
+    """
+    results = clean_columns(bronze_results(spark, root))
+    ids = clean_columns(bronze_bio(spark, root).select("athlete_id")).distinct()
+    lost = results.join(ids.hint("shuffle_hash"), "athlete_id", "left_anti")
+    return distinct_rows(lost.select(*results.columns))
 
 
 def bio_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
