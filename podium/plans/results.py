@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.functions import parsing as P
+from podium.functions.rows import distinct_rows
 from podium.plans.tables import bronze_bio, bronze_results
 
 
@@ -21,7 +22,7 @@ def _medal_counts(m) -> list:
 
 def athlete_medal_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per athlete: distinct entries, gold, silver and bronze counts, sports entered."""
-    rows = bronze_results(spark, root).dropDuplicates()
+    rows = distinct_rows(bronze_results(spark, root))
     rows = rows.select(P.athlete_id("athlete_id").alias("aid"), P.medal("medal").alias("m"), P.strip_spaces("sport").alias("s"))
     return (
         rows.where(F.col("aid").isNotNull())
@@ -49,7 +50,7 @@ def country_medal_table(spark: SparkSession, root: str) -> DataFrame:
     The ranking window sees one row per country code, a set bounded by
     the code list, not by the data.
     """
-    rows = bronze_results(spark, root).dropDuplicates()
+    rows = distinct_rows(bronze_results(spark, root))
     rows = rows.select(P.country_code("country_noc").alias("country_noc"), P.medal("medal").alias("m"))
     table = rows.where(F.col("country_noc").isNotNull() & F.col("m").isNotNull()).groupBy("country_noc").agg(*_medal_counts(F.col("m")))
     order = Window.orderBy(F.desc("gold"), F.desc("silver"), F.desc("bronze"))
@@ -66,7 +67,7 @@ def rank_athletes_within_sport(spark: SparkSession, root: str, places: int = 10)
     ``rank() <= places`` lets Spark cut each sport to its candidates in a
     partial window-group limit before the shuffle.
     """
-    rows = bronze_results(spark, root).dropDuplicates()
+    rows = distinct_rows(bronze_results(spark, root))
     rows = rows.select(P.sport_name("sport").alias("sport"), P.athlete_id("athlete_id").alias("athlete_id"), P.medal("medal").alias("m"))
     counts = (
         rows.where(F.col("sport").isNotNull() & F.col("athlete_id").isNotNull() & F.col("m").isNotNull())
@@ -80,7 +81,7 @@ def rank_athletes_within_sport(spark: SparkSession, root: str, places: int = 10)
 
 def country_switchers(spark: SparkSession, root: str) -> DataFrame:
     """Athletes who competed for two or more country codes, with the codes."""
-    rows = bronze_results(spark, root).dropDuplicates()
+    rows = distinct_rows(bronze_results(spark, root))
     rows = rows.select(P.athlete_id("athlete_id").alias("athlete_id"), P.country_code("country_noc").alias("code"))
     per = (
         rows.where(F.col("athlete_id").isNotNull() & F.col("code").isNotNull())
@@ -118,7 +119,7 @@ def non_finish_rates_by_sport(spark: SparkSession, root: str) -> DataFrame:
 
 def events_with_medal_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Individual events whose medal counts no tie explains."""
-    rows = bronze_results(spark, root).dropDuplicates()
+    rows = distinct_rows(bronze_results(spark, root))
     rows = rows.where(F.lower(P.strip_spaces("is_team_sport")) == "false").select(
         P.strip_spaces("result_id").alias("result_id"), P.medal("medal").alias("m"), P.athlete_id("athlete_id").alias("aid")
     )
@@ -159,7 +160,7 @@ def age_at_games_by_sport(spark: SparkSession, root: str) -> DataFrame:
         .where((F.col("_years") == 1) & (F.col("_sexes") == 1) & F.col("sex").isNotNull())
         .select("aid", "born_year", "sex")
     )
-    rows = bronze_results(spark, root).dropDuplicates().select(
+    rows = distinct_rows(bronze_results(spark, root)).select(
         P.athlete_id("athlete_id").alias("aid"), P.first_year("edition").alias("games_year"), P.strip_spaces("sport").alias("sport")
     )
     rows = rows.where(F.col("aid").isNotNull() & F.col("sport").isNotNull() & F.col("games_year").isNotNull())
@@ -200,7 +201,7 @@ def medals_by_edition_country(spark: SparkSession, root: str) -> DataFrame:
     Distinct result rows count once; the rank window runs per edition over
     its country codes only.
     """
-    rows = bronze_results(spark, root).dropDuplicates()
+    rows = distinct_rows(bronze_results(spark, root))
     rows = rows.select(P.strip_spaces("edition").alias("edition"), P.country_code("country_noc").alias("country_noc"), P.medal("medal").alias("m"))
     table = (
         rows.where(F.col("edition").isNotNull() & (F.col("edition") != "") & F.col("country_noc").isNotNull() & F.col("m").isNotNull())
