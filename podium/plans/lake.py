@@ -79,12 +79,12 @@ def clean_text_keep_nulls_bio(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_rows_bio_raw(spark: SparkSession, root: str) -> DataFrame:
     """Bronze athlete_bio with exact repeats kept once, values untouched."""
-    return bronze_bio(spark, root).dropDuplicates()
+    return distinct_rows(bronze_bio(spark, root))
 
 
 def distinct_rows_results_raw(spark: SparkSession, root: str) -> DataFrame:
     """Bronze athlete_event_results with exact repeats kept once, values untouched."""
-    return bronze_results(spark, root).dropDuplicates()
+    return distinct_rows(bronze_results(spark, root))
 
 
 def bronze_to_silver_bio(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
