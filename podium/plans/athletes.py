@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions import parsing as P
+from podium.functions.rows import distinct_rows
 from podium.operators.layout import along_curve, files_read
 from podium.plans.tables import RESULTS, bio_db, bronze_bio, bronze_results
 from podium.session import run_dir
@@ -70,7 +71,7 @@ def athlete_dimension(spark: SparkSession, root: str) -> DataFrame:
 def result_readings(results: DataFrame) -> DataFrame:
     """One typed row per distinct result row."""
     place = P.trimmed("pos")
-    return results.dropDuplicates().select(
+    return distinct_rows(results).select(
         P.athlete_id("athlete_id").alias("athlete_id"),
         P.first_year("edition").alias("games_year"),
         F.upper(P.trimmed("country_noc")).alias("country_noc"),
