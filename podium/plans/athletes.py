@@ -59,7 +59,7 @@ def one_row_per_athlete(bio: DataFrame) -> DataFrame:
     """Each athlete's most frequent readings, the smallest on ties, with its distinct rows and conflicting columns."""
     agreed = [F.mode(c, deterministic=True).alias(c) for c in READINGS]
     conflicts = sum((F.coalesce(F.min(c) != F.max(c), F.lit(False)).cast("int") for c in READINGS), F.lit(0))
-    rows = bio_readings(bio.dropDuplicates())
+    rows = bio_readings(distinct_rows(bio))
     return rows.groupBy("athlete_id").agg(*agreed, F.count(F.lit(1)).alias("bio_rows"), conflicts.alias("conflicts"))
 
 
