@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.session import run_dir
+
 #: Each column is cut into 2 ** BITS steps of about equal rows.
 BITS = 6
 
@@ -18,23 +20,25 @@ def along_curve(df: DataFrame, columns: Sequence[str], parts: int) -> DataFrame:
     spans a narrow range in every column. Rows of one place on the curve are
     split by a hash of their content, which a repeated task gives again; only
     equal rows stay together. NULL comes first. ``columns`` should have few
-    enough distinct values for one task to put them in order; the joins with
-    their steps are left to Spark, which broadcasts small sides.
+    enough distinct values for one task to put them in order. Their steps are
+    written to a table first: its size is known, so Spark broadcasts a small
+    one at once, where it would otherwise sort all rows for the join.
     """
-    names = df.columns
-    rows = df.toDF(*(f"c{i}" for i in range(len(names))))
+    spark, names = df.sparkSession, df.columns
+    table = rows = df.toDF(*(f"c{i}" for i in range(len(names))))
     own, curve = rows.columns, F.lit(0).cast("long")
     for i, c in enumerate(columns):
         value = own[names.index(c)]
-        counts = rows.groupBy(F.col(value).alias(f"v{i}")).agg(F.count(F.lit(1)).alias("n"))
+        counts = table.groupBy(F.col(value).alias(f"v{i}")).agg(F.count(F.lit(1)).alias("n"))
         until, whole = Window.orderBy(f"v{i}"), Window.partitionBy()
         middle = (F.sum("n").over(until) - F.col("n") / 2) / F.sum("n").over(whole)
-        steps = counts.select(f"v{i}", F.floor(middle * (1 << BITS)).alias(f"s{i}"))
-        rows = rows.join(steps, F.col(value).eqNullSafe(F.col(f"v{i}")), "left")
+        path = run_dir(spark, "curve-steps")
+        counts.select(f"v{i}", F.floor(middle * (1 << BITS)).alias(f"s{i}")).write.parquet(path)
+        rows = rows.join(spark.read.parquet(path), F.col(value).eqNullSafe(F.col(f"v{i}")), "left")
         for bit in range(BITS):
             place = bit * len(columns) + len(columns) - 1 - i
             curve += F.shiftleft(F.shiftright(f"s{i}", bit).bitwiseAND(F.lit(1)), place)
-    return rows.select(*own, curve.alias("z"), F.xxhash64(*own).alias("h")).repartitionByRange(parts, "z", "h").select(*own).toDF(*names)
+    return rows.select(*own, curve.alias("z")).repartitionByRange(parts, "z", F.xxhash64(*own)).select(*own).toDF(*names)
 
 
 def files_read(table: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from podium.operators.layout import along_curve
 from podium.plans.athletes import analysis_ready_results, store_results_for_filters
 from podium.session import run_dir
 from podium.sources.tables import read_zone
@@ -23,3 +24,10 @@ def test_filters_skip_files_and_no_row_is_lost(spark, sf001):
     for column, (share, n) in shares.items():
         assert share < 0.5, shares
         assert n == rows.where(F.col(column).isNotNull()).count()
+
+
+def test_rows_are_not_sorted_to_find_their_place(spark):
+    rows = [(f"Sport {i % 5}", None if i % 7 == 0 else i % 11) for i in range(300)]  # made up
+    stored = along_curve(spark.createDataFrame(rows, "sport string, year int"), ("sport", "year"), 4)
+    assert "SortMergeJoin" not in stored._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(rows, key=str)
