@@ -76,8 +76,10 @@ def changed_ids(spark: SparkSession, old: list[str], new: list[str]) -> DataFram
     if len(sides) == 1:
         return sides[0].select("athlete_id")
     rows = sides[0].unionByName(sides[1])
-    differ = rows.groupBy(*(F.col(f"`{c}`") for c in rows.columns if c != "_n")).agg(F.sum("_n").alias("_n")).where("_n != 0")
-    return differ.select("athlete_id")
+    # Both versions are compared whole, so their rows, which may hold long texts, stand as digests.
+    content = F.to_json(F.struct(*(F.col(f"`{c}`") for c in rows.columns if c != "_n")), {"ignoreNullFields": "false"})
+    digests = rows.select("athlete_id", F.unhex(F.sha2(content, 256)).alias("_row"), "_n")
+    return digests.groupBy("athlete_id", "_row").agg(F.sum("_n").alias("_n")).where("_n != 0").select("athlete_id")
 
 
 def refresh_gold(spark: SparkSession, lake: str) -> DataFrame:
@@ -136,13 +138,26 @@ def refresh_gold(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def land_in_silver(lines: DataFrame, zones: Zones) -> None:
-    """Merge landed lines into the silver tables: new result rows are added, re-sent athletes replaced. Again changes nothing."""
+    """Merge landed lines into the silver tables: new result rows are added, re-sent athletes replaced. Again changes nothing.
+
+    Landed rows are written to a table of their own first. Its size is known,
+    so a landing that is small beside the lake is broadcast to the silver
+    rows, which then need not move to be compared with it.
+    """
     spark = lines.sparkSession
-    landed = silver(bronze_rows(lines, RESULTS))
-    # Only rows of the landed athletes can equal a landed row.
-    alike = read_zone(spark, zones.silver(RESULTS)).join(landed.select("athlete_id").distinct(), "athlete_id", "left_semi")
-    add_to_zone(landed.subtract(alike.select(landed.columns)), zones.silver(RESULTS))
-    write_zone(upsert(read_zone(spark, zones.silver(BIO)), landed_bio(lines)), zones.silver(BIO))
+
+    def written(rows: DataFrame) -> DataFrame:
+        path = run_dir(spark, "landed-rows")
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
+
+    landed = written(silver(bronze_rows(lines, RESULTS)))
+    old = read_zone(spark, zones.silver(RESULTS)).select(landed.columns)
+    # Only rows with the hash of a landed row can equal one.
+    hashes = landed.select(F.xxhash64(*landed.columns).alias("_hash"))
+    alike = old.join(hashes, F.xxhash64(*old.columns) == F.col("_hash"), "left_semi")
+    add_to_zone(landed.subtract(alike), zones.silver(RESULTS))
+    write_zone(upsert(read_zone(spark, zones.silver(BIO)), written(landed_bio(lines))), zones.silver(BIO))
 
 
 def refresh_gold_with_changes(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:

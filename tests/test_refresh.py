@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podium.operators.gold import GOLD_KEYS, average_by
 from podium.plans import refresh
-from podium.plans.tables import BIO, GOLD_TABLE, RESULTS
+from podium.plans.tables import BIO, EXPECTED_COLUMNS, GOLD_TABLE, RESULTS
 from podium.session import run_dir
 from podium.sources.tables import add_to_zone, read_zone, write_zone
 from podium.zones import Zones
@@ -104,3 +104,24 @@ def test_landed_files_reach_gold_once(spark, sf0001):
     assert canon(found.select(columns).collect()) == canon(rebuilt.select(columns).collect())
     refresh.land_in_silver(refresh.landing_lines(spark, sf0001), zones)
     assert refresh.refresh_gold(spark, lake).where("touched").isEmpty()
+
+
+def test_silver_results_stay_in_place_when_few_rows_land(spark, monkeypatch):
+    columns = {t: ", ".join(f"{c} string" for c in EXPECTED_COLUMNS[t]) for t in (RESULTS, BIO)}
+    row = {t: ["1"] * len(EXPECTED_COLUMNS[t]) for t in (RESULTS, BIO)}  # made up
+    zones = Zones(run_dir(spark, "test-land"))
+    for table in (RESULTS, BIO):
+        write_zone(spark.createDataFrame([tuple(row[table])], columns[table]), zones.silver(table))
+    texts = {t: [",".join(EXPECTED_COLUMNS[t]), ",".join(row[t]), ",".join(["2"] * len(row[t]))] for t in (RESULTS, BIO)}
+    lines = [(t, f"{t}/a.csv", n, line) for t in texts for n, line in enumerate(texts[t], 1)]
+    plans = []
+
+    def adding(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        add_to_zone(df, path)
+
+    monkeypatch.setattr(refresh, "add_to_zone", adding)
+    refresh.land_in_silver(spark.createDataFrame(lines, "table_name string, file_name string, line_no long, line string"), zones)
+    assert [sorted(r.athlete_id for r in read_zone(spark, zones.silver(t)).collect()) for t in (RESULTS, BIO)] == [["1", "2"]] * 2
+    joins = [line for line in plans[0].splitlines() if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
