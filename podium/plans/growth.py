@@ -10,7 +10,7 @@ from podium.operators.gold import GOLD_KEYS, average_by, reduce_pairs
 from podium.plans.landing import require_matching_headers
 from podium.plans.tables import BIO, GOLD_TABLE, RESULTS
 from podium.sources.landing import folder_header, landed_names, parse_lines, read_landing_files
-from podium.sources.tables import add_to_zone, read_additions, read_zone, write_zone
+from podium.sources.tables import add_to_zone, read_additions, read_zone, side_by_side, write_zone
 from podium.zones import Zones
 
 #: Column of added bronze rows that names their landed file. Readers of the zone do not see it.
@@ -44,6 +44,13 @@ def _pairs(results: DataFrame, bio: DataFrame) -> DataFrame:
     return reduced.groupBy(*GOLD_KEYS).agg(F.sum("pairs").alias("pairs"))
 
 
+def _with_pairs(gold: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+    """Gold rows with the pairs of their group as column ``name``; 0 if it has none."""
+    pairs = pairs.select(*(F.col(k).alias(f"_{k}") for k in GOLD_KEYS), F.col("pairs").alias("_pairs"))
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in GOLD_KEYS]
+    return gold.join(pairs, same, "left").select(*gold.columns, F.coalesce("_pairs", F.lit(0)).alias(name))
+
+
 def grow_lake(spark: SparkSession, landing: str, lake: str) -> DataFrame:
     """Add the CSV files in ``landing/<table>/`` to the lake in the folder ``lake`` and make silver and gold anew.
 
@@ -54,19 +61,15 @@ def grow_lake(spark: SparkSession, landing: str, lake: str) -> DataFrame:
 
     Gives the new gold table with ``pairs_before`` and ``pairs_after``: pairs
     of a result and a bio row in each group, of the silver tables that the run
-    found and of those that it wrote.
+    found and of those that it wrote. The stored table has the latter as ``pairs``.
     """
     zones = Zones(lake)
     before = _pairs(*(read_zone(spark, zones.silver(t)) for t in (RESULTS, BIO)))
     for table in (RESULTS, BIO):
         add_landed_files(spark, landing, table, zones)
-    for table in (RESULTS, BIO):
-        write_zone(silver(read_zone(spark, zones.bronze(table))), zones.silver(table))
+    side_by_side(spark, lambda t: write_zone(silver(read_zone(spark, zones.bronze(t))), zones.silver(t)), (RESULTS, BIO))
     results, bio = (read_zone(spark, zones.silver(t)) for t in (RESULTS, BIO))
-    write_zone(average_by(results, bio), zones.gold(GOLD_TABLE))
-    out = read_zone(spark, zones.gold(GOLD_TABLE))
-    for name, pairs in (("pairs_before", before), ("pairs_after", _pairs(results, bio))):
-        pairs = pairs.select(*(F.col(k).alias(f"_{k}") for k in GOLD_KEYS), F.col("pairs").alias(name))
-        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in GOLD_KEYS]
-        out = out.join(pairs, same, "left").drop(*(f"_{k}" for k in GOLD_KEYS))
-    return out.withColumn("pairs_before", F.coalesce("pairs_before", F.lit(0)))
+    # In one job with the averages, the pairs share their shuffled results.
+    write_zone(_with_pairs(average_by(results, bio), _pairs(results, bio), "pairs"), zones.gold(GOLD_TABLE))
+    out = _with_pairs(read_zone(spark, zones.gold(GOLD_TABLE)), before, "pairs_before")
+    return out.select(*(c for c in out.columns if c != "pairs"), F.col("pairs").alias("pairs_after"))

@@ -1,5 +1,7 @@
 """A lake that grows by landed files, against one made from all rows at once. All rows are made up."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from podium.operators.gold import GOLD_KEYS, average_by
 from podium.plans import growth
 from podium.plans.tables import BIO, EXPECTED_COLUMNS, GOLD_TABLE, RESULTS
 from podium.session import run_dir
-from podium.sources.tables import read_zone, write_zone
+from podium.sources.tables import read_zone, side_by_side, write_zone
 from podium.zones import Zones
 
 
@@ -74,3 +76,18 @@ def test_a_failed_run_leaves_the_old_tables(spark, lake, tmp_path, monkeypatch):
     assert sorted(map(tuple, read_zone(spark, lake.gold(GOLD_TABLE)).collect()), key=str) == old
     assert groups(growth.grow_lake(spark, str(tmp_path), lake.root))[("Judo", "Gold", "Male", "FRA")][0] == 175.0
     assert read_zone(spark, lake.bronze(RESULTS)).count() == 3
+
+
+def test_pairs_are_stored_with_the_averages(spark, lake, tmp_path):
+    land(tmp_path, RESULTS, "drop_1.csv", [result(2, "Gold")])
+    land(tmp_path, BIO, "drop_1.csv", [bio(2, 172)])
+    grown = groups(growth.grow_lake(spark, str(tmp_path), lake.root))
+    stored = {tuple(r[k] for k in GOLD_KEYS): r.pairs for r in read_zone(spark, lake.gold(GOLD_TABLE)).collect()}
+    assert stored == {k: after for k, (_, _, after) in grown.items()} == {("Judo", "Gold", "Male", "FRA"): 3, ("Judo", "None", "Male", "FRA"): 2}
+
+
+def test_tables_are_worked_on_at_the_same_time(spark):
+    both = threading.Barrier(2, timeout=30)
+    side_by_side(spark, lambda table: both.wait(), (RESULTS, BIO))
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda table: 1 / (table == BIO), (RESULTS, BIO))

@@ -1,10 +1,11 @@
 """Silver text cleaning and the silver step."""
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
-from podium.functions.text import KEPT_CHARACTERS, clean_columns, clean_text, map_string_columns, silver, truncate_cell
+from podium.functions.text import KEPT_CHARACTERS, KEPT_RUN, clean_columns, clean_text, map_string_columns, silver, truncate_cell
 
 CASES = [
     (None, "None"),
@@ -81,3 +82,8 @@ def test_truncate_cell(spark):
     df = spark.createDataFrame([("x" * 20,), ("y" * 21,)], "s string")
     got = [r.t for r in df.select(truncate_cell(F.col("s")).alias("t")).collect()]
     assert got == ["x" * 20, "y" * 17 + "..."]
+
+
+def test_kept_runs_hold_exactly_the_kept_characters():
+    text = "".join(map(chr, range(0x3000)))
+    assert re.findall(KEPT_RUN, text) == re.findall(f"[{KEPT_CHARACTERS}]+", text)
